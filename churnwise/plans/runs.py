@@ -15,15 +15,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise import schemas
 from churnwise.functions.time import parse_transaction_time as parse
 from churnwise.operators import features as feat
-from churnwise.operators import ingest
+from churnwise.operators import ingest, quality, reporting
+from churnwise.plans import jobs
+from churnwise.session import new_run_folder
+from churnwise.sources import catalog
+from churnwise.sources import partitioned as part
 from churnwise.sources.raw import ChurnTables
+from churnwise.sources.text_tables import read_features, write_features
 
 PERIOD = 21
 THRESHOLD = 0
 FRACTION = 0.7
 SEED = 123
+DATABASE = "churn"
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,3 +197,132 @@ def churn_features_reference_counts(spark: SparkSession, tables: str) -> DataFra
 def training_sample(spark: SparkSession, tables: str) -> DataFrame:
     """Feature rows of the reproducible 70% sample of users (seed 123)."""
     return feat.training_sample(churn_features(spark, tables), FRACTION, SEED)
+
+
+# -- ingest into partitioned tables -----------------------------------------------
+
+
+def ingest_activities(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw lines into the day-partitioned activity table, registered as churn.activities."""
+    path = new_run_folder(spark, "activities")
+    raw = ChurnTables(spark, tables).activity_lines()
+    return jobs.ingest_activities(spark, raw, path, table=f"{DATABASE}.activities")
+
+
+def ingest_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles of buying users into the registration-date-partitioned users table."""
+    t = ChurnTables(spark, tables)
+    path = new_run_folder(spark, "users")
+    return jobs.ingest_users(spark, t.user_profiles(), t.activity_lines(), path, table=f"{DATABASE}.users")
+
+
+def scan_activity_month(spark: SparkSession, tables: str) -> DataFrame:
+    """May 2025 of the ingested activity table, read by its partition keys only."""
+    path = new_run_folder(spark, "activities")
+    jobs.ingest_activities(spark, ChurnTables(spark, tables).activity_lines(), path)
+    return part.scan_month(part.read_activities(spark, path), "2025", "5")
+
+
+def daily_partition_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows in each day partition of the ingested activity table (NULL day included)."""
+    path = new_run_folder(spark, "activities")
+    acts = jobs.ingest_activities(spark, ChurnTables(spark, tables).activity_lines(), path)
+    return acts.groupBy(*schemas.PARTITION_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def register_churn_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Recreates the churn database over a storage root and counts each table by name.
+
+    The four inputs are declared over their own locations, and the
+    activities and users tables over freshly ingested partitioned tables,
+    with their partitions discovered.
+    """
+    t = ChurnTables(spark, tables)
+    root = new_run_folder(spark, "catalog")
+    raw = t.activity_lines()
+    jobs.ingest_activities(spark, raw, f"{root}/activities")
+    jobs.ingest_users(spark, t.user_profiles(), raw, f"{root}/users")
+    catalog.recreate_database(spark, DATABASE, f"{root}/{DATABASE}.db")
+    declared = {
+        "activity_lines": (t.path("activity_lines"), schemas.ACTIVITY_LINES, ()),
+        "user_profiles": (t.path("user_profiles"), schemas.USER_PROFILES, ()),
+        "age_bands": (t.path("age_bands"), schemas.AGE_BANDS, ()),
+        "region_codes": (t.path("region_codes"), schemas.REGION_CODES, ()),
+        "activities": (f"{root}/activities", schemas.ACTIVITIES, schemas.PARTITION_KEYS),
+        "users": (f"{root}/users", schemas.USERS, schemas.PARTITION_KEYS),
+    }
+    counts = None
+    for name, (path, schema, keys) in declared.items():
+        catalog.declare_table(spark, f"{DATABASE}.{name}", path, schema, keys)
+        one = spark.table(f"{DATABASE}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        one = one.select(F.lit(name).alias("table_name"), "row_count")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
+# -- feature tables -----------------------------------------------------------------
+
+
+def build_training_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the training table (70% sample) as headerless text; returns it read back."""
+    t = ChurnTables(spark, tables)
+    path = new_run_folder(spark, "training-table")
+    return jobs.build_feature_table(
+        spark, _lines(spark, tables), t.user_profiles(), path, PERIOD, THRESHOLD, FRACTION, SEED
+    )
+
+
+def build_scoring_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the scoring table (every active customer); returns it read back."""
+    t = ChurnTables(spark, tables)
+    path = new_run_folder(spark, "scoring-table")
+    return jobs.build_feature_table(spark, _lines(spark, tables), t.user_profiles(), path, PERIOD, THRESHOLD)
+
+
+def write_read_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Feature table written as headerless text with a \\N null token, read back by position."""
+    path = new_run_folder(spark, "features-text")
+    write_features(churn_features(spark, tables), path)
+    return read_features(spark, path)
+
+
+# -- data quality ---------------------------------------------------------------------
+
+
+def activity_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw lines failing each of the eleven validation checks."""
+    t = ChurnTables(spark, tables)
+    return quality.activity_quality_report(t.activity_lines(), t.user_profiles())
+
+
+def quarantine_bad_activity_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes usable and quarantined lines apart; returns the quarantine read back."""
+    path = new_run_folder(spark, "quarantine")
+    _, quarantined = jobs.split_quarantine(spark, ChurnTables(spark, tables).activity_lines(), path)
+    return quarantined
+
+
+def repeated_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Users with more than one profile row and their number of distinct versions."""
+    return quality.repeated_profiles(ChurnTables(spark, tables).user_profiles())
+
+
+# -- churn definition reports ---------------------------------------------------------------
+
+
+def churn_by_period_sweep(spark: SparkSession, tables: str) -> DataFrame:
+    """Churners for churn periods of 7 to 90 days, threshold 0."""
+    t = ChurnTables(spark, tables)
+    return reporting.churn_by_period_sweep(_lines(spark, tables), t.user_profiles())
+
+
+def churn_by_threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
+    """Churners for thresholds of 0 to 10 lines, period 21."""
+    t = ChurnTables(spark, tables)
+    return reporting.churn_by_threshold_sweep(_lines(spark, tables), t.user_profiles(), period=PERIOD)
+
+
+def churn_by_registration_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Churn by month of registration (the day before the first purchase)."""
+    feats = _features(spark, tables, period=PERIOD, threshold=THRESHOLD, extra=("first_time",))
+    return reporting.churn_by_registration_month(feats)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise import schemas
+from churnwise.sources.text_tables import TEXT_OPTIONS
 
 
 def _read(spark: SparkSession, path: str, schema, fmt: str, null_value: str) -> DataFrame:
@@ -20,7 +21,7 @@ def _read(spark: SparkSession, path: str, schema, fmt: str, null_value: str) ->
     if fmt == "csv":
         # A header line is skipped; bad numbers become NULL and the row stays.
         return reader.options(
-            header=True, nullValue=null_value, mode="PERMISSIVE", escape='"', multiLine=True
+            header=True, nullValue=null_value, mode="PERMISSIVE", multiLine=True, **TEXT_OPTIONS
         ).csv(path)
     raise ValueError(f"unsupported raw format: {fmt}")
 

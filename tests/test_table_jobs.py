@@ -29,6 +29,20 @@ EXACT_JOBS = [
     "churn_features",
     "churn_features_reference_counts",
     "training_sample",
+    "ingest_activities",
+    "ingest_users",
+    "scan_activity_month",
+    "daily_partition_counts",
+    "register_churn_tables",
+    "build_training_features",
+    "build_scoring_features",
+    "write_read_features",
+    "activity_quality_report",
+    "quarantine_bad_activity_lines",
+    "repeated_profiles",
+    "churn_by_period_sweep",
+    "churn_by_threshold_sweep",
+    "churn_by_registration_month",
 ]
 
 
