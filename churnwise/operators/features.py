@@ -82,7 +82,7 @@ def user_aggregates(
     period: int = C.DEFAULT_PERIOD_DAYS,
     anchor: Column | None = None,
     counts: str = "exact",
-    rsd: float = 0.01,
+    rsd: float = 0.02,
 ) -> DataFrame:
     """Per-user history aggregates, distinct counts, recency and first time.
 

@@ -478,6 +478,12 @@ def cross_validate(
     for s in full.subtrees:
         cps[round(s.cp, 12)] = s  # the smallest subtree for a given cp
     grid = sorted(cps)
+    # Subtree k is optimal for cp in [cp_k, cp_k+1): fold trees are pruned at
+    # the interval's geometric mean, and at infinity for the root-only tree.
+    probe = {
+        cp: (math.sqrt(cp * grid[i + 1]) if i + 1 < len(grid) else math.inf)
+        for i, cp in enumerate(grid)
+    }
     errors = {cp: [] for cp in grid}
     for f in range(k):
         fit_rows = with_fold.where(F.col("_m_fold") != f)
@@ -486,7 +492,7 @@ def cross_validate(
         counts = leaf_label_counts(held)
         total = sum(a + b for a, b in counts.values())
         for cp in grid:
-            mapping = grown.path.leaf_map(grown.path.at(cp))
+            mapping = grown.path.leaf_map(grown.path.at(probe[cp]))
             wrong = sum(
                 (n1 if mapping[leaf[0]][1] == 0 else n0) for leaf, (n0, n1) in counts.items()
             )

@@ -71,9 +71,13 @@ def model_frame(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_feature_medians(spark: SparkSession, tables: str) -> DataFrame:
-    """Approximate median of each numeric predictor over the training rows."""
+    """Approximate median of each numeric predictor over the training rows.
+
+    ``overall_rows`` is left out: it is never missing, so it is never filled.
+    """
     root = new_run_folder(spark, "medians")
-    return M.median_table(_training_rows(spark, tables, root))
+    cols = tuple(c for c in schemas.NUMERIC_PREDICTORS if c != "overall_rows")
+    return M.median_table(_training_rows(spark, tables, root), cols)
 
 
 def fit_tree(spark: SparkSession, tables: str) -> DataFrame:

@@ -145,7 +145,7 @@ def unique_counts_sentinel(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_unique_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """HyperLogLog++ estimates of the four distinct counts (relative sd 1%).
+    """HyperLogLog++ estimates of the four distinct counts (relative sd 2%).
 
     Sketches merge map-side, so no per-value shuffle is needed: the cheap
     choice for customers with very many distinct baskets or items.
