@@ -94,7 +94,11 @@ def user_aggregates(
     """
     anchor = anchor_of(lines) if anchor is None else anchor
     t = F.col("transaction_time")
-    h = C.is_history(t, anchor, period)
+    # The anchor and the flag are projected once, so the anchor subquery
+    # appears once in the plan instead of once per aggregate.
+    lines = lines.withColumn("_anchor", anchor)
+    lines = lines.withColumn("_history", C.is_history(t, F.col("_anchor"), period))
+    h = F.col("_history")
     aggs = [
         F.count_if(h).alias("history_rows"),
         F.count("transaction_id").alias("overall_rows"),
@@ -109,14 +113,15 @@ def user_aggregates(
     aggs += [
         _unique_count(h, src, counts, rsd).alias(name) for name, src in UNIQUE_SOURCES.items()
     ]
+    aggs.append(F.max("_anchor").alias("_anchor"))
     agg = lines.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*aggs)
     gap_span = F.datediff(F.to_date("last_history_time"), F.to_date("first_history_time"))
     return agg.withColumns(
         {
             "avg_gap_days": F.try_divide(gap_span.cast("double"), (F.col("history_rows") - 1).cast("double")),
-            "recency": C.recency(F.col("last_history_time"), anchor, period),
+            "recency": C.recency(F.col("last_history_time"), F.col("_anchor"), period),
         }
-    )
+    ).drop("_anchor")
 
 
 def with_ratios(agg: DataFrame) -> DataFrame:

@@ -51,10 +51,11 @@ def _stack(df: DataFrame, key: str, keys, measures: tuple[str, ...]) -> DataFram
 
 def _per_user_counts(lines: DataFrame, periods) -> DataFrame:
     """Per user: lines with a transaction id, and history lines for each period."""
-    anchor = anchor_of(lines)
     t = F.col("transaction_time")
+    # One projected anchor column: the anchor subquery runs once for all periods.
+    lines = lines.withColumn("_anchor", anchor_of(lines))
     aggs = [F.count("transaction_id").alias("overall_rows")]
-    aggs += [F.count_if(C.is_history(t, anchor, p)).alias(f"history_{p}") for p in periods]
+    aggs += [F.count_if(C.is_history(t, F.col("_anchor"), p)).alias(f"history_{p}") for p in periods]
     return lines.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*aggs)
 
 

@@ -198,8 +198,9 @@ def features_from_partials(
     days = spark.read.parquet(f"{partials_path}/days")
     values = spark.read.parquet(f"{partials_path}/values")
     anchor = days.select(F.max("max_t")).scalar()
-    cutoff = C.cutoff_date(anchor, period)
-    h = F.col("day").isNotNull() & (F.col("day") <= cutoff)
+    days = days.withColumn("_cutoff", C.cutoff_date(anchor, period))
+    values = values.withColumn("_cutoff", C.cutoff_date(anchor, period))
+    h = F.col("day").isNotNull() & (F.col("day") <= F.col("_cutoff"))
     w = Window.partitionBy("user_id")
 
     def moments(x: str) -> dict[str, F.Column]:
@@ -224,8 +225,10 @@ def features_from_partials(
         F.min(F.when(h, F.col("min_t"))).alias("first_history_time"),
         F.max(F.when(h, F.col("max_t"))).alias("last_history_time"),
     )
-    first_h = F.col("first_day") <= cutoff
-    counts = values.groupBy("user_id", "kind", "val").agg(F.min("first_day").alias("first_day"))
+    first_h = F.col("first_day") <= F.col("_cutoff")
+    counts = values.groupBy("user_id", "kind", "val").agg(
+        F.min("first_day").alias("first_day"), F.max("_cutoff").alias("_cutoff")
+    )
     uniques = (
         counts.groupBy("user_id")
         .pivot("kind", list(_DISTINCT_SOURCES))
