@@ -32,12 +32,13 @@ def ingest_activities(
     Only the day partitions present in ``raw_lines`` are replaced; lines
     whose time does not parse stay, in the NULL partition. The write is
     committed as a whole, so a rerun after a stop gives the same table.
+    With ``table`` set, the table is (re)declared in the catalog under that
+    name. Returns the table read back from ``path``.
     """
     acts = ingest.with_calendar_keys(ingest.normalize_activities(raw_lines))
     part.write_partitioned_activities(acts, path)
     if table:
         catalog.declare_table(spark, table, path, schemas.ACTIVITIES, schemas.PARTITION_KEYS)
-        return spark.table(table)
     return part.read_activities(spark, path)
 
 
@@ -58,7 +59,6 @@ def ingest_users(
     part.write_partitioned_users(users, path)
     if table:
         catalog.declare_table(spark, table, path, schemas.USERS, schemas.PARTITION_KEYS)
-        return spark.table(table)
     return part.read_users(spark, path)
 
 
