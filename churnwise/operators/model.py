@@ -562,6 +562,28 @@ def prune(grown: GrownTree, spec: FrameSpec, cp: float, settings: TreeSettings)
     return ChurnModel(PipelineModel(stages=stages), info)
 
 
+def _predictor_name(column: str) -> str:
+    """Readable name of an assembled model-frame column."""
+    name = column[len("_m_"):] if column.startswith("_m_") else column
+    for suffix, replacement in (("_filled", ""), ("_code", ""), ("_missing", "_missing")):
+        if name.endswith(suffix):
+            return name[: -len(suffix)] + replacement
+    return name
+
+
+def feature_importance(model: ChurnModel) -> list[tuple[str, float]]:
+    """Share of the grown tree's Gini decrease owed to each model-frame column.
+
+    Numeric predictors and their missing flags are listed separately
+    (``recency`` and ``recency_missing``); coded factors under their own
+    name. Shares add up to 1 unless the tree is a single leaf.
+    """
+    assembler = next(s for s in model.pipeline.stages if isinstance(s, VectorAssembler))
+    tree = next(s for s in model.pipeline.stages if hasattr(s, "featureImportances"))
+    shares = tree.featureImportances.toArray()
+    return [(_predictor_name(c), float(v)) for c, v in zip(assembler.getInputCols(), shares)]
+
+
 def path_table(path: PruningPath) -> list[tuple[int, int, float]]:
     """``(leaves, training_errors, cp)`` for every subtree of the sequence."""
     return [(s.leaves, s.training_errors, s.cp) for s in path.subtrees]

@@ -128,6 +128,15 @@ def train_churn_model(spark: SparkSession, tables: str) -> DataFrame:
     return modeling.leaf_report(M.ChurnModel.load(spark, f"{root}/model"), train)
 
 
+def feature_importance(spark: SparkSession, tables: str) -> DataFrame:
+    """What drives churn: each predictor's share of the tree's impurity decrease."""
+    root = new_run_folder(spark, "importance")
+    result = _trained(spark, tables, root)
+    return spark.createDataFrame(
+        M.feature_importance(result.model), "predictor string, importance double"
+    )
+
+
 def prune_tree(spark: SparkSession, tables: str) -> DataFrame:
     """Every customer's pruned leaf and class."""
     root = new_run_folder(spark, "prune")

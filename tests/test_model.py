@@ -133,3 +133,11 @@ def test_pruning_path_on_a_hand_built_tree():
     assert path.subtrees[1].cp == pytest.approx(2 / 14)
     assert path.subtrees[2].cp == pytest.approx(6 / 14)
     assert path.leaf_map(path.subtrees[1]) == {0: (1, 0), 1: (1, 0), 2: (4, 1)}
+
+
+def test_feature_importance_names_the_planted_predictor(trained):
+    result, _ = trained
+    shares = dict(M.feature_importance(result.model))
+    assert "recency" in shares and "recency_missing" in shares and "age" in shares
+    assert max(shares, key=shares.get) == "recency"
+    assert sum(shares.values()) == pytest.approx(1.0)
