@@ -88,8 +88,9 @@ def user_aggregates(
 
     ``lines`` are purchase lines with a parsed ``transaction_time``. One row per
     non-null ``user_id``. ``counts`` picks the distinct-count flavour: the true
-    count, the ``sentinel`` count that reproduces the original job's
-    off-by-one cases, or an ``approx`` HyperLogLog++ estimate with relative
+    count, the ``sentinel`` count (outcome lines counted as the text '-1',
+    minus one when the customer has an outcome line or a history line
+    without the value; it can fall one short of the true count), or an ``approx`` HyperLogLog++ estimate with relative
     standard deviation ``rsd``.
     """
     anchor = anchor_of(lines) if anchor is None else anchor

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the table jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the table jobs return.
 
 Each constant is one query over the input tables registered as views under
 their own names (``activity_lines``, ``user_profiles``, ``age_bands``,
@@ -226,7 +226,7 @@ BUILD_TRAINING_FEATURES_SQL = TRAINING_SAMPLE_SQL
 BUILD_SCORING_FEATURES_SQL = CHURN_FEATURES_SQL
 WRITE_READ_FEATURES_SQL = CHURN_FEATURES_SQL
 
-CHURN_FEATURES_REFERENCE_COUNTS_SQL = (
+CHURN_FEATURES_SENTINEL_COUNTS_SQL = (
     "WITH"
     + _features(PERIOD_DAYS, 0)
     + _SENTINEL_COUNTS

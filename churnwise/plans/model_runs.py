@@ -154,7 +154,7 @@ def score_users(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def save_and_load_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Predictions of the stored model, reloaded in a new session, beside the originals."""
+    """Predictions of the stored model, reloaded in a new session, beside those of the saved copy."""
     root = new_run_folder(spark, "save-load")
     result = _trained(spark, tables, root)
     fresh = spark.newSession()

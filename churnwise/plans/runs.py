@@ -139,7 +139,7 @@ def unique_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unique_counts_sentinel(spark: SparkSession, tables: str) -> DataFrame:
-    """The same counts computed the original way, off-by-one cases included."""
+    """The same counts under the sentinel rule: outcome lines count as '-1', minus a correction."""
     agg = feat.user_aggregates(_lines(spark, tables), PERIOD, counts="sentinel")
     return agg.select(*_COUNT_COLUMNS)
 
@@ -189,8 +189,8 @@ def churn_features(spark: SparkSession, tables: str) -> DataFrame:
     return _features(spark, tables, period=PERIOD, threshold=THRESHOLD)
 
 
-def churn_features_reference_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """The feature table with the original job's distinct counts and ratios."""
+def churn_features_sentinel_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The feature table with sentinel-rule distinct counts and their ratios."""
     return _features(spark, tables, period=PERIOD, threshold=THRESHOLD, counts="sentinel")
 
 

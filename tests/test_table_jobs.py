@@ -1,4 +1,4 @@
-"""Table jobs compared with their reference SQL, at two scales and on odd rows."""
+"""Table jobs compared with their expected-result SQL, at two scales and on odd rows."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ EXACT_JOBS = [
     "value_ratios",
     "churn_label",
     "churn_features",
-    "churn_features_reference_counts",
+    "churn_features_sentinel_counts",
     "training_sample",
     "ingest_activities",
     "ingest_users",
