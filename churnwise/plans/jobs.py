@@ -87,6 +87,28 @@ def build_feature_table(
     return read_features(spark, path)
 
 
+def build_feature_tables(
+    spark: SparkSession,
+    lines: DataFrame,
+    profiles: DataFrame,
+    root: str,
+    period: int = C.DEFAULT_PERIOD_DAYS,
+    threshold: int = C.DEFAULT_THRESHOLD,
+    fraction: float = 0.7,
+    seed: int = 123,
+) -> tuple[DataFrame, DataFrame]:
+    """Writes the scoring table, then the training table as its sampled copy.
+
+    The features are aggregated once: the training table is filtered from
+    the written scoring table instead of being computed again. Returns
+    ``(training, scoring)`` read back from ``<root>/training`` and
+    ``<root>/scoring``.
+    """
+    scoring = build_feature_table(spark, lines, profiles, f"{root}/scoring", period, threshold)
+    write_features(feat.training_sample(scoring, fraction, seed), f"{root}/training")
+    return read_features(spark, f"{root}/training"), scoring
+
+
 QUARANTINE_SCHEMA = T.StructType(
     list(schemas.ACTIVITY_LINES.fields)
     + [T.StructField("reason", T.StringType()), T.StructField("lane", T.StringType())]

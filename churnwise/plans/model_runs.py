@@ -29,17 +29,18 @@ def _training_rows(spark: SparkSession, tables: str, root: str) -> DataFrame:
     )
 
 
-def _scoring_rows(spark: SparkSession, tables: str, root: str) -> DataFrame:
-    t = ChurnTables(spark, tables)
-    return jobs.build_feature_table(
-        spark, _lines(spark, tables), t.user_profiles(), f"{root}/scoring", PERIOD, THRESHOLD
-    )
-
-
 def _trained(spark: SparkSession, tables: str, root: str) -> M.TrainingResult:
     return modeling.train_and_store(spark, _training_rows(spark, tables, root), f"{root}/model")
 
 
+def _both_tables(spark: SparkSession, tables: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Training and scoring tables from one feature aggregation."""
+    t = ChurnTables(spark, tables)
+    return jobs.build_feature_tables(
+        spark, _lines(spark, tables), t.user_profiles(), root, PERIOD, THRESHOLD, FRACTION, SEED
+    )
+
+
 def factor_levels(spark: SparkSession, tables: str) -> DataFrame:
     """Levels of each categorical column of the training table, with row counts."""
     root = new_run_folder(spark, "factor-levels")
@@ -167,17 +168,17 @@ def save_and_load_model(spark: SparkSession, tables: str) -> DataFrame:
 def score_churn_model(spark: SparkSession, tables: str) -> DataFrame:
     """Stored model applied to the scoring table; prediction files read back."""
     root = new_run_folder(spark, "score")
-    _trained(spark, tables, root)
-    scoring = _scoring_rows(spark, tables, root)
+    train, scoring = _both_tables(spark, tables, root)
+    modeling.train_and_store(spark, train, f"{root}/model")
     return modeling.score_and_export(spark, f"{root}/model", scoring, f"{root}/predictions")
 
 
 def rerun_scoring_alone(spark: SparkSession, tables: str) -> DataFrame:
     """Scoring run twice from the stored model, each in a new session; the second read back."""
     root = new_run_folder(spark, "rescore")
-    _trained(spark, tables, root)
+    train, _ = _both_tables(spark, tables, root)
+    modeling.train_and_store(spark, train, f"{root}/model")
     scoring_path = f"{root}/scoring"
-    _scoring_rows(spark, tables, root)
     for _ in range(2):
         session = spark.newSession()
         out = modeling.score_and_export(
@@ -189,10 +190,9 @@ def rerun_scoring_alone(spark: SparkSession, tables: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """The stored model's accuracy, precision and recall on customers outside the sample."""
     root = new_run_folder(spark, "holdout")
-    _trained(spark, tables, root)
-    scored = modeling.score_and_export(
-        spark, f"{root}/model", _scoring_rows(spark, tables, root), f"{root}/predictions"
-    )
+    train, scoring = _both_tables(spark, tables, root)
+    modeling.train_and_store(spark, train, f"{root}/model")
+    scored = modeling.score_and_export(spark, f"{root}/model", scoring, f"{root}/predictions")
     return reporting.holdout_evaluation(feat.holdout_rows(scored, FRACTION, SEED))
 
 

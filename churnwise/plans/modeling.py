@@ -84,10 +84,9 @@ def run_end_to_end(
     acts = jobs.ingest_activities(spark, raw_lines, f"{root}/activities", f"{database}.activities")
     users = jobs.ingest_users(spark, profiles, raw_lines, f"{root}/users", f"{database}.users")
     profile_cols = users.select("user_id", "age", "address", "gender", "user_type")
-    train = jobs.build_feature_table(
-        spark, acts, profile_cols, f"{root}/training", period, threshold, fraction, seed
+    train, scoring = jobs.build_feature_tables(
+        spark, acts, profile_cols, root, period, threshold, fraction, seed
     )
-    scoring = jobs.build_feature_table(spark, acts, profile_cols, f"{root}/scoring", period, threshold)
     train_and_store(spark, train, f"{root}/model", settings)
     predictions = score_and_export(spark, f"{root}/model", scoring, f"{root}/predictions")
     return P.publish_predictions(
