@@ -445,15 +445,18 @@ class GrownTree:
         return self.tree.transform(self.prep.transform(df))
 
 
+def _fit(spark: SparkSession, rows: DataFrame, spec: FrameSpec, settings: TreeSettings, scratch: str):
+    prep = Pipeline(stages=spec.stages()).fit(rows)
+    tree = _classifier(spec, settings).fit(prep.transform(rows))
+    return prep, tree, read_tree_shape(spark, tree, scratch)
+
+
 def grow_tree(
     spark: SparkSession, train: DataFrame, spec: FrameSpec, settings: TreeSettings, scratch: str
 ) -> GrownTree:
     """Fits the unpruned tree and derives its weakest-link sequence."""
-    prep = Pipeline(stages=spec.stages()).fit(train)
-    frame = prep.transform(train)
-    tree = _classifier(spec, settings).fit(frame)
-    shape = read_tree_shape(spark, tree, scratch)
-    counts = {k[0]: v for k, v in leaf_label_counts(tree.transform(frame)).items()}
+    prep, tree, shape = _fit(spark, train, spec, settings, scratch)
+    counts = {k[0]: v for k, v in leaf_label_counts(tree.transform(prep.transform(train))).items()}
     return GrownTree(prep, tree, pruning_path(shape, counts))
 
 
@@ -486,16 +489,16 @@ def cross_validate(
     }
     errors = {cp: [] for cp in grid}
     for f in range(k):
-        fit_rows = with_fold.where(F.col("_m_fold") != f)
-        grown = grow_tree(spark, fit_rows, spec, settings, f"{scratch}/fold-{f}")
-        held = grown.leaves(with_fold.where(F.col("_m_fold") == f))
-        counts = leaf_label_counts(held)
+        held_out = F.col("_m_fold") == f
+        prep, tree, shape = _fit(spark, with_fold.where(~held_out), spec, settings, f"{scratch}/fold-{f}")
+        scored = tree.transform(prep.transform(with_fold.withColumn("_m_held", held_out)))
+        both = leaf_label_counts(scored, by=("_m_held",))
+        fold_path = pruning_path(shape, {leaf: c for (held, leaf), c in both.items() if not held})
+        counts = {leaf: c for (held, leaf), c in both.items() if held}
         total = sum(a + b for a, b in counts.values())
         for cp in grid:
-            mapping = grown.path.leaf_map(grown.path.at(probe[cp]))
-            wrong = sum(
-                (n1 if mapping[leaf[0]][1] == 0 else n0) for leaf, (n0, n1) in counts.items()
-            )
+            mapping = fold_path.leaf_map(fold_path.at(probe[cp]))
+            wrong = sum((n1 if mapping[leaf][1] == 0 else n0) for leaf, (n0, n1) in counts.items())
             errors[cp].append(wrong / total if total else 0.0)
     table = []
     for cp in grid:
