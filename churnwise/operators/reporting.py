@@ -127,6 +127,36 @@ def churn_by_registration_month(features_with_first_time: DataFrame) -> DataFram
     )
 
 
+def home_locations(lines: DataFrame) -> DataFrame:
+    """Each user's most used location (ties: the smallest code), over all lines.
+
+    Lines are counted per ``(user, location)`` with partial aggregation, then
+    the winner per user is a ``min`` over ``(-count, location)``: no window,
+    so a hot account costs one small aggregate per task.
+    """
+    counts = (
+        lines.where(F.col("user_id").isNotNull() & F.col("location").isNotNull())
+        .groupBy("user_id", "location")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("location").alias("loc")))
+    return counts.groupBy("user_id").agg(best["loc"].alias("home_location"))
+
+
+def churn_by_home_location(features: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customers, churners and churn rate by home location (NULL: no located line)."""
+    homes = home_locations(lines)
+    return (
+        features.join(homes, "user_id", "left")
+        .groupBy("home_location")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.coalesce(F.sum("churn"), F.lit(0)).cast("long").alias("churners"),
+        )
+        .withColumn("churn_rate", _rate(F.col("churners"), F.col("customers")))
+    )
+
+
 def enrich_predictions(predictions: DataFrame, age_bands: DataFrame, region_codes: DataFrame) -> DataFrame:
     """Decodes age and address codes; unknown or NULL codes give NULLs, rows stay.
 

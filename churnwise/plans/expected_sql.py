@@ -371,3 +371,22 @@ SELECT row_num, transaction_id, transaction_time, user_id, item_id, quantity, va
   CASE WHEN user_id IS NULL THEN 'missing_user_id' ELSE 'bad_time' END AS reason
 FROM lines WHERE user_id IS NULL OR ts IS NULL"""
 )
+
+CHURN_BY_HOME_LOCATION_SQL = (
+    "WITH"
+    + _features(PERIOD_DAYS, 0)
+    + """,
+loc_counts AS (
+  SELECT user_id, location, count(*) AS n FROM activity_lines
+  WHERE user_id IS NOT NULL AND location IS NOT NULL GROUP BY user_id, location
+),
+homes AS (
+  SELECT user_id, location AS home_location FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, location) AS rk FROM loc_counts
+  ) WHERE rk = 1
+)
+SELECT h.home_location, count(*) AS customers, sum(f.churn)::BIGINT AS churners,
+  sum(f.churn)::DOUBLE / count(*) AS churn_rate
+FROM features f LEFT JOIN homes h ON h.user_id = f.user_id
+GROUP BY h.home_location"""
+)

@@ -322,6 +322,13 @@ def churn_by_threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
     return reporting.churn_by_threshold_sweep(_lines(spark, tables), t.user_profiles(), period=PERIOD)
 
 
+def churn_by_home_location(spark: SparkSession, tables: str) -> DataFrame:
+    """Churn by each customer's most used store (or web shop), to target retention."""
+    lines = _lines(spark, tables)
+    feats = feat.churn_features(lines, ChurnTables(spark, tables).user_profiles(), PERIOD, THRESHOLD)
+    return reporting.churn_by_home_location(feats, lines)
+
+
 def churn_by_registration_month(spark: SparkSession, tables: str) -> DataFrame:
     """Churn by month of registration (the day before the first purchase)."""
     feats = _features(spark, tables, period=PERIOD, threshold=THRESHOLD, extra=("first_time",))

@@ -43,6 +43,7 @@ EXACT_JOBS = [
     "churn_by_period_sweep",
     "churn_by_threshold_sweep",
     "churn_by_registration_month",
+    "churn_by_home_location",
 ]
 
 
