@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnwise import schemas
 from churnwise.operators import features as feat
 from churnwise.operators import ingest
+from churnwise.operators.reporting import home_locations
 
 LINES = [
     (1, 100, "03/01/2020 09:00", "u1", 1, 2, 10.0, "L1", "C1"),
@@ -128,3 +129,18 @@ def test_gap_days_ties_take_zero(lines):
         for r in feat.gap_days(lines).where(F.col("user_id") == "u1").collect()
     )
     assert gaps == [-1, 0, 6, 24]
+
+
+def test_home_location_ties_go_to_the_smallest_code(spark):
+    # Made-up lines: u1 uses S2 and S1 twice each, u2 only has unlocated lines.
+    rows = [
+        (1, 1, "1/1/2024 9:00", "u1", 1, 1, 1.0, "S2", "c"),
+        (2, 2, "1/2/2024 9:00", "u1", 1, 1, 1.0, "S2", "c"),
+        (3, 3, "1/3/2024 9:00", "u1", 1, 1, 1.0, "S1", "c"),
+        (4, 4, "1/4/2024 9:00", "u1", 1, 1, 1.0, "S1", "c"),
+        (5, 5, "1/5/2024 9:00", "u1", 1, 1, 1.0, "WEB", "c"),
+        (6, 6, "1/5/2024 9:00", "u2", 1, 1, 1.0, None, "c"),
+    ]
+    raw = spark.createDataFrame(rows, schemas.ACTIVITY_LINES)
+    homes = {r["user_id"]: r["home_location"] for r in home_locations(raw).collect()}
+    assert homes == {"u1": "S1"}
