@@ -133,19 +133,20 @@ def kth_largest(keys: DataFrame, k: int) -> float:
     return low
 
 
-def resample(docs: DataFrame, model: Resampler, keep: int | None = None, noise: float = 0.02, seed: int = 1) -> DataFrame:
-    """Add _weight, _key and kept: which documents the weighted draw keeps.
-
-    ``keep`` documents are drawn; by default as many as have a log weight above
-    the model's level. ``noise`` scales the Gumbel noise, so that small
-    differences of weight leave room for chance and large ones don't.
-    Documents tied at the end of the draw are all kept. Null and empty texts
-    have weight 0 and are never kept. All rows and columns stay.
+def sampling(docs: DataFrame, model: Resampler, keep: int | None = None, noise: float = 0.02, seed: int = 1) -> tuple[Column, Column, Column]:
+    """Each document's log weight, its noisy sampling key, and whether the weighted draw keeps it.
+
+    The columns apply to ``docs``. ``keep`` documents are drawn; by default as
+    many as have a log weight above the model's level. ``noise`` scales the
+    Gumbel noise, so that small differences of weight leave room for chance
+    and large ones don't. Documents tied at the end of the draw are all kept.
+    Null and empty texts have weight 0 and are never kept.
     """
-    weighed = docs.withColumn("_weight", log_weight(model.log_ratio)).withColumn("_key", F.col("_weight") + noise * gumbel(seed))
+    weight = log_weight(model.log_ratio)
+    key = weight + noise * gumbel(seed)
     there = F.length(F.coalesce("text", F.lit(""))) > 0
-    keys = stored(weighed.where(there).select(F.col("_key").alias("key"), F.col("_weight").alias("weight")), "quality-keys")
+    keys = stored(docs.where(there).select(key.alias("key"), weight.alias("weight")), "quality-keys")
     if keep is None:
         keep = keys.where(F.col("weight") > float(model.level)).count()
     least = kth_largest(keys, min(keep, keys.count())) if keep and not keys.isEmpty() else float("inf")
-    return weighed.withColumn("kept", there & (F.col("_key") >= F.lit(float(least))))
+    return weight, key, there & (key >= F.lit(float(least)))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.llm.decontamination import find_benchmark_passages
+from churnwise.llm.katz import score_texts
 from churnwise.llm.language import identify_language, train
 from churnwise.llm.mixing import mix_sources
+from churnwise.llm.near_duplicates import near_duplicates
 from churnwise.llm.personal_data import find_personal_data, train_tagger
-from churnwise.llm.quality import fit_resampler, resample
+from churnwise.llm.quality import fit_resampler, sampling
 from churnwise.llm.secrets import find_secrets
 from churnwise.llm.tables import read_table
 from churnwise.llm.top_k import top_k
@@ -62,5 +65,21 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Importance weight of every document, and whether the quality filter keeps it."""
     docs = read_table(spark, folder, "documents")
-    found = resample(docs, fit_resampler(docs, read_table(spark, folder, "labels")))
-    return found.select("doc_id", F.col("_weight").alias("log_weight"), F.col("_key").alias("sampling_key"), "kept")
+    weight, key, kept = sampling(docs, fit_resampler(docs, read_table(spark, folder, "labels")))
+    return docs.select("doc_id", weight.alias("log_weight"), key.alias("sampling_key"), kept.alias("kept"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents, compared by pairs of neighbouring words."""
+    return near_duplicates(read_table(spark, folder, "documents"), shingle_words=2)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that repeat a benchmark item."""
+    return find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document; one tenth of them is held out from training."""
+    scored = score_texts(read_table(spark, folder, "documents"), learn_from=fold(10) != 0)
+    return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
