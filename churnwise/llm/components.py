@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import stored
+from churnwise.llm.tables import stored_small
 
 
 def relabelled(df: DataFrame, names: list[str], roots: DataFrame) -> DataFrame:
@@ -19,21 +19,20 @@ def relabelled(df: DataFrame, names: list[str], roots: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of the links ``a`` - ``b``: node, root.
 
-    Each node points to its smallest neighbour, pointers are followed to their
-    ends, and links between different ends are handled likewise, so the
-    number of passes grows with the logarithm of the longest chain. No node's
-    neighbours are ever gathered.
+    Each node points to its smallest neighbour, pointers are followed for some
+    steps, and links between different ends are handled likewise. Each pass
+    follows pointers twice as far as the last one, so the number of passes
+    grows with the logarithm of the longest chain. No node's neighbours are
+    ever gathered.
     """
-    found = None
+    found, jumps = None, 1
     while True:
         both = links.select(F.col("a").alias("node"), F.col("b").alias("to")).unionAll(links.select("b", "a"))
-        roots = stored(both.groupBy("node").agg(F.min("to").alias("to")).select("node", F.least("node", "to").alias("root")), "component-roots")
-        while True:
-            further = stored(relabelled(roots.withColumn("before", F.col("root")), ["root"], roots), "component-roots")
-            roots, moved = further.drop("before"), not further.where("root <> before").isEmpty()
-            if not moved:
-                break
+        roots = stored_small(both.groupBy("node").agg(F.min("to").alias("to")).select("node", F.least("node", "to").alias("root")), "component-roots")
+        for _ in range(jumps):
+            roots = stored_small(relabelled(roots, ["root"], roots), "component-roots")
         found = roots if found is None else relabelled(found, ["root"], roots)
-        links = stored(relabelled(links, ["a", "b"], roots).where("a <> b").distinct(), "component-links")
+        links = stored_small(relabelled(links, ["a", "b"], roots).where("a <> b").distinct(), "component-links")
         if links.isEmpty():
-            return found
+            return stored_small(found, "components")
+        jumps += 1

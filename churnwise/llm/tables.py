@@ -27,6 +27,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_small(df: DataFrame, name: str) -> DataFrame:
+    """Like ``stored``, for working tables far smaller than the input: two files for each core."""
+    return stored(df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism), name)
+
+
 def numbered(df: DataFrame, order: list[Column], name: str, number: str) -> DataFrame:
     """Number all rows from 0 in the given order, without sorting them in one task.
 
