@@ -33,7 +33,7 @@ LARGEST_DISCOUNTED = 5
 LEAST_DISCOUNT = 0.01
 ADDED = 0.1  # to each word's count in the distribution of single words
 FREQUENT = 1 / 500  # share of all words from which a first word's pairs are spread over tasks
-CHUNK = 16 << 20
+TOKENS_AT_ONCE = 1_500_000  # word pairs that are sorted together
 
 
 class Tokens(NamedTuple):
@@ -47,7 +47,7 @@ class Tokens(NamedTuple):
 
 def token_chunks(texts: pa.Array) -> Iterator[Tokens]:
     """Word pairs of a string column; each text also has an end, and its first word follows the start."""
-    for first, hashes, starts in word_chunks(texts, CHUNK):
+    for first, hashes, starts in word_chunks(texts):
         n = len(starts) - 1
         text = np.repeat(np.arange(n), np.diff(starts) + 1)
         last = starts[1:] + np.arange(n)
@@ -60,6 +60,23 @@ def token_chunks(texts: pa.Array) -> Iterator[Tokens]:
         yield Tokens(first, text, before, word)
 
 
+def joined(chunks: Iterator[Tokens]) -> Iterator[Tokens]:
+    """Join neighbouring chunks up to TOKENS_AT_ONCE word pairs, as larger ones pack better."""
+
+    def one() -> Tokens:
+        text = np.concatenate([t.text + (t.first - held[0].first) for t in held])
+        return Tokens(held[0].first, text, np.concatenate([t.before for t in held]), np.concatenate([t.word for t in held]))
+
+    held: list[Tokens] = []
+    for tokens in chunks:
+        if held and sum(len(t.text) for t in held) + len(tokens.text) > TOKENS_AT_ONCE:
+            yield one()
+            held = []
+        held.append(tokens)
+    if held:
+        yield one()
+
+
 def packed(values: np.ndarray) -> bytes:
     """Compress numbers by their bytes' places, as high bytes are mostly alike."""
     return zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
@@ -122,7 +139,7 @@ def dealt_pairs(texts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame
         chunk = TaskContext.get().partitionId() << 20
         for batch in batches:
             learn = batch.column("learn").to_numpy(zero_copy_only=False)
-            for first, text, before, word in token_chunks(batch.column("text")):
+            for first, text, before, word in joined(token_chunks(batch.column("text"))):
                 at = np.minimum(np.searchsorted(frequent, before), max(len(frequent) - 1, 0))
                 spread = frequent[at] == before if len(frequent) else np.zeros(len(before), bool)
                 part = mixed(np.where(spread, before ^ mixed(word), before)) % np.uint64(parts)
@@ -254,7 +271,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
     frequent = frequent_words(texts)
     frequent_counts = training_counts(texts, frequent)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * 3 // 2
     path = new_run_folder(spark, "word-pairs")
     counted(dealt_pairs(texts, frequent, parts), frequent, frequent_counts).write.partitionBy("kind").parquet(path)
     found = spark.read.schema(FOUND).parquet(path)
