@@ -42,7 +42,6 @@ from churnwise.functions.sampling import fold_of
 from churnwise.schemas import CATEGORICAL_COLUMNS, NUMERIC_PREDICTORS
 
 LABEL = "churn"
-MAX_FACTOR_LEVELS = 1000  # a "factor" with more levels is not categorical data
 MEDIAN_ACCURACY = 10000  # percentile_approx accuracy: rank error at most 1/10000 of n
 
 _FEATURES = "_m_features"
@@ -94,14 +93,9 @@ def factor_decisions(train: DataFrame, cols=CATEGORICAL_COLUMNS) -> DataFrame:
 def level_lists(train: DataFrame, cols=CATEGORICAL_COLUMNS) -> dict[str, list[str]]:
     """Distinct non-null training levels per column, sorted by code point.
 
-    Collected to the driver as model metadata; a column with more than
-    ``MAX_FACTOR_LEVELS`` levels is refused rather than collected.
+    They are stored with the model, so the driver holds them while it trains.
     """
     distinct = _unpivot_levels(train, cols).where(F.col("level").isNotNull()).distinct()
-    counts = {r["column_name"]: r["n"] for r in distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = {c: n for c, n in counts.items() if n > MAX_FACTOR_LEVELS}
-    if too_many:
-        raise ValueError(f"categorical predictors with too many levels: {too_many}")
     out: dict[str, list[str]] = {c: [] for c in cols}
     for r in distinct.collect():
         out[r["column_name"]].append(r["level"])
@@ -143,13 +137,14 @@ def median_table(train: DataFrame, cols=NUMERIC_PREDICTORS, accuracy: int = MEDI
 
 
 def fill_statement(medians: dict[str, float | None], cols=NUMERIC_PREDICTORS) -> str:
-    """SQL of the fill stage: median-filled copies and 0/1 missing flags."""
+    """SQL of the fill stage: median-filled copies and 0/1 missing flags; NaN counts as missing."""
     parts = ["*"]
     for c in cols:
         m = medians.get(c)
         fill = 0.0 if m is None or (isinstance(m, float) and math.isnan(m)) else float(m)
-        parts.append(f"COALESCE(CAST(`{c}` AS DOUBLE), CAST({fill!r} AS DOUBLE)) AS `{_filled(c)}`")
-        parts.append(f"CAST(`{c}` IS NULL AS DOUBLE) AS `{_missing(c)}`")
+        known = f"`{c}` IS NOT NULL AND NOT isnan(CAST(`{c}` AS DOUBLE))"
+        parts.append(f"CASE WHEN {known} THEN CAST(`{c}` AS DOUBLE) ELSE CAST({fill!r} AS DOUBLE) END AS `{_filled(c)}`")
+        parts.append(f"CAST(NOT ({known}) AS DOUBLE) AS `{_missing(c)}`")
     return f"SELECT {', '.join(parts)} FROM __THIS__"
 
 
@@ -162,6 +157,7 @@ class TreeShape:
 
     left: dict[int, int]
     right: dict[int, int]
+    split: dict[int, tuple[int, float]] = field(default_factory=dict)  # inner node -> (predictor, Gini decrease)
 
     @property
     def leaves(self) -> list[int]:
@@ -179,10 +175,11 @@ def read_tree_shape(spark: SparkSession, tree_model, path: str) -> TreeShape:
     for leaves; the leaf column numbers leaves in the same preorder.
     """
     tree_model.write().overwrite().save(path)
-    rows = spark.read.parquet(f"{path}/data").select("id", "leftChild", "rightChild").collect()
+    rows = spark.read.parquet(f"{path}/data").select("id", "leftChild", "rightChild", "split.featureIndex", "gain", "rawCount").collect()
     return TreeShape(
         left={r["id"]: r["leftChild"] for r in rows},
         right={r["id"]: r["rightChild"] for r in rows},
+        split={r["id"]: (r["featureIndex"], r["gain"] * r["rawCount"]) for r in rows if r["leftChild"] >= 0},
     )
 
 
@@ -222,6 +219,19 @@ class PruningPath:
             out[k] = (top, 1 if n1 > n0 else 0)
         return out
 
+    def kept_decrease(self, sub: Subtree) -> dict[str, float]:
+        """Gini decrease of the splits that a subtree keeps, by predictor number."""
+        total: dict[str, float] = {}
+        open_nodes = [0]
+        while open_nodes:
+            n = open_nodes.pop()
+            if self.shape.left[n] < 0 or n in sub.collapsed:
+                continue
+            predictor, decrease = self.shape.split[n]
+            total[str(predictor)] = total.get(str(predictor), 0.0) + decrease
+            open_nodes += [self.shape.left[n], self.shape.right[n]]
+        return total
+
     def at(self, cp: float) -> Subtree:
         """The smallest subtree of the sequence whose cp does not exceed ``cp``."""
         chosen = self.subtrees[0]
@@ -473,7 +483,8 @@ def cross_validate(
     Each fold's tree is fitted on the other folds and pruned along its own
     path; one pass over the training rows per fold counts rows by
     ``(held out, leaf, label)``. Returns one dict per distinct cp with
-    ``cp, leaves, cv_error, cv_se, chosen`` (one-standard-error rule).
+    ``cp, leaves, cv_error, cv_se, chosen`` (one-standard-error rule) and the
+    ``subtree`` itself.
     """
     k = settings.folds
     with_fold = train.withColumn("_m_fold", fold_of(F.col("user_id"), k))
@@ -505,7 +516,7 @@ def cross_validate(
         e = errors[cp]
         mean = sum(e) / len(e)
         se = math.sqrt(sum((x - mean) ** 2 for x in e) / (len(e) - 1) / len(e)) if len(e) > 1 else 0.0
-        table.append({"cp": cp, "leaves": cps[cp].leaves, "cv_error": mean, "cv_se": se, "chosen": False})
+        table.append({"cp": cp, "leaves": cps[cp].leaves, "cv_error": mean, "cv_se": se, "chosen": False, "subtree": cps[cp]})
     best = min(table, key=lambda r: (r["cv_error"], -r["cp"]))
     limit = best["cv_error"] + best["cv_se"] + 1e-12
     chosen = max((r for r in table if r["cv_error"] <= limit), key=lambda r: r["cp"])
@@ -538,23 +549,23 @@ def train_churn_tree(
         spec = frame_spec(train)
         grown = grow_tree(spark, train, spec, settings, f"{scratch}/tree")
         table = cross_validate(spark, train, spec, grown.path, settings, f"{scratch}/cv")
-        cp = [r for r in table if r["chosen"]][0]["cp"]
-        model = prune(grown, spec, cp, settings)
+        subtree = next(r["subtree"] for r in table if r["chosen"])
+        model = prune(grown, spec, subtree, settings)
         return TrainingResult(model, grown, spec, table)
     finally:
         train.unpersist()
 
 
-def prune(grown: GrownTree, spec: FrameSpec, cp: float, settings: TreeSettings) -> ChurnModel:
-    """The pruned model: the grown tree's pipeline plus the leaf map of ``cp``."""
-    sub = grown.path.at(cp)
+def prune(grown: GrownTree, spec: FrameSpec, sub: Subtree, settings: TreeSettings) -> ChurnModel:
+    """The pruned model: the grown tree's pipeline plus the leaf map of one of its subtrees."""
     stages = list(grown.prep.stages) + [
         grown.tree,
         SQLTransformer(statement=pruning_statement(grown.path.leaf_map(sub))),
     ]
     info = {
-        "cp": cp,
+        "cp": sub.cp,
         "leaves": sub.leaves,
+        "gini_decrease": grown.path.kept_decrease(sub),
         "kept_factors": spec.kept_factors,
         "dropped_factors": [c for c in spec.levels if c not in spec.kept_factors],
         "levels": spec.levels,
@@ -575,16 +586,16 @@ def _predictor_name(column: str) -> str:
 
 
 def feature_importance(model: ChurnModel) -> list[tuple[str, float]]:
-    """Share of the grown tree's Gini decrease owed to each model-frame column.
+    """Share of the pruned tree's Gini decrease owed to each model-frame column.
 
     Numeric predictors and their missing flags are listed separately
     (``recency`` and ``recency_missing``); coded factors under their own
-    name. Shares add up to 1 unless the tree is a single leaf.
+    name. Shares add up to 1; they are all 0 if the tree is a single leaf.
     """
     assembler = next(s for s in model.pipeline.stages if isinstance(s, VectorAssembler))
-    tree = next(s for s in model.pipeline.stages if hasattr(s, "featureImportances"))
-    shares = tree.featureImportances.toArray()
-    return [(_predictor_name(c), float(v)) for c, v in zip(assembler.getInputCols(), shares)]
+    kept = model.info["gini_decrease"]
+    total = sum(kept.values()) or 1.0
+    return [(_predictor_name(c), kept.get(str(i), 0.0) / total) for i, c in enumerate(assembler.getInputCols())]
 
 
 def path_table(path: PruningPath) -> list[tuple[int, int, float]]:

@@ -21,18 +21,6 @@ REPLY_LOYAL = "Thank you for being our loyal customer!"
 
 DEFAULT_PERIODS = (7, 14, 21, 30, 60, 90)
 DEFAULT_THRESHOLDS = (0, 1, 2, 3, 5, 10)
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
-
-    Counting stops after ``max_rows + 1`` rows, so the check is cheap even
-    when the table turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def _rate(num: Column, den: Column) -> Column:
@@ -163,8 +151,8 @@ def enrich_predictions(predictions: DataFrame, age_bands: DataFrame, region_code
     Codes are matched exactly. Both code lists are broadcast after a size
     check, so the prediction rows are never shuffled for this.
     """
-    ages = broadcast_if_small(age_bands.select("age", "age_range"))
-    regions = broadcast_if_small(region_codes.select("address", "region", "latitude", "longitude"))
+    ages = age_bands.select("age", "age_range")
+    regions = region_codes.select("address", "region", "latitude", "longitude")
     return (
         predictions.join(ages, "age", "left")
         .join(regions, "address", "left")

@@ -2,12 +2,14 @@
 
 Jobs that write tables, models or stream progress put them under the shared
 folder the cluster names in ``spark.checkpoint.dir``, so that every executor
-and any later session can read them. Only when the session has no such
-setting (a laptop or a test) is a private folder created and registered.
+and any later session can read them. Without that setting, a local session (a
+laptop or a test) gets a private folder, and one on a cluster an error, since
+executors don't share the folders of the machine that started it.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,6 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^,\]]*(,\d+)?\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="churnwise-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

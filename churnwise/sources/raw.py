@@ -3,7 +3,9 @@
 Each reader applies the fixed schema of :mod:`churnwise.schemas` by column
 name and keeps every row as delivered: nothing is trimmed, recased,
 deduplicated or rejected. Parquet is the default; comma-separated text with
-a header line, as the tills export it, is read with ``fmt="csv"``.
+a header line, as the tills export it, is read with ``fmt="csv"``. Large text
+files are read by several tasks, unless ``line_breaks=True`` says that quoted
+values may hold line breaks; then each file takes one task.
 """
 
 from __future__ import annotations
@@ -14,30 +16,30 @@ from churnwise import schemas
 from churnwise.sources.text_tables import TEXT_OPTIONS
 
 
-def _read(spark: SparkSession, path: str, schema, fmt: str, null_value: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema, fmt: str, null_value: str, line_breaks: bool = False) -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
         # A header line is skipped; bad numbers become NULL and the row stays.
         return reader.options(
-            header=True, nullValue=null_value, mode="PERMISSIVE", multiLine=True, **TEXT_OPTIONS
+            header=True, nullValue=null_value, mode="PERMISSIVE", multiLine=line_breaks, lineSep="\n", **TEXT_OPTIONS
         ).csv(path)
     raise ValueError(f"unsupported raw format: {fmt}")
 
 
 def read_activity_lines(
-    spark: SparkSession, path: str, fmt: str = "parquet", null_value: str = "\\N"
+    spark: SparkSession, path: str, fmt: str = "parquet", null_value: str = "\\N", line_breaks: bool = False
 ) -> DataFrame:
     """Raw purchase lines in their nine declared columns; the time stays text."""
-    return _read(spark, path, schemas.ACTIVITY_LINES, fmt, null_value)
+    return _read(spark, path, schemas.ACTIVITY_LINES, fmt, null_value, line_breaks)
 
 
 def read_user_profiles(
-    spark: SparkSession, path: str, fmt: str = "parquet", null_value: str = "\\N"
+    spark: SparkSession, path: str, fmt: str = "parquet", null_value: str = "\\N", line_breaks: bool = False
 ) -> DataFrame:
     """Raw customer profiles: five text columns, repeated rows kept."""
-    return _read(spark, path, schemas.USER_PROFILES, fmt, null_value)
+    return _read(spark, path, schemas.USER_PROFILES, fmt, null_value, line_breaks)
 
 
 def read_age_bands(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -34,13 +34,13 @@ def write_features(
     out = df.select(*schemas.FEATURE_COLUMNS)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(header=False, nullValue=null_token, **TEXT_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(header=False, nullValue=null_token, lineSep="\n", **TEXT_OPTIONS).csv(path)
 
 
 def read_features(spark: SparkSession, path: str, null_token: str = NULL_TOKEN) -> DataFrame:
     """Reads a feature table by position with the 26 names and types."""
     return (
         spark.read.schema(schemas.FEATURES)
-        .options(header=False, nullValue=null_token, multiLine=True, mode="FAILFAST", **TEXT_OPTIONS)
+        .options(header=False, nullValue=null_token, multiLine=True, lineSep="\n", mode="FAILFAST", **TEXT_OPTIONS)
         .csv(path)
     )

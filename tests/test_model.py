@@ -141,3 +141,28 @@ def test_feature_importance_names_the_planted_predictor(trained):
     assert "recency" in shares and "recency_missing" in shares and "age" in shares
     assert max(shares, key=shares.get) == "recency"
     assert sum(shares.values()) == pytest.approx(1.0)
+
+
+def test_every_row_of_the_table_prunes_to_its_own_leaf_count(spark, trained):
+    result, _ = trained
+    rows = _planted(spark, 3000, 1).cache()
+    for row in result.cv_table:
+        model = M.prune(result.grown, result.spec, row["subtree"], M.TreeSettings())
+        assert model.info["leaves"] == row["leaves"]
+        assert model.transform(rows).select("pruned_leaf").distinct().count() == row["leaves"]
+    chosen = next(r for r in result.cv_table if r["chosen"])
+    assert result.model.info["leaves"] == chosen["leaves"]
+
+
+def test_a_root_only_model_names_no_drivers(trained):
+    result, _ = trained
+    root = M.prune(result.grown, result.spec, result.grown.path.subtrees[-1], M.TreeSettings())
+    assert all(share == 0 for _, share in M.feature_importance(root))
+
+
+def test_many_factor_levels_and_nan_train_and_score(spark, tmp_path):
+    many = _planted(spark, 12000, 3).withColumn("address", F.concat(F.lit("r"), F.pmod(F.xxhash64("user_id"), F.lit(5000)).cast("string")))
+    many = many.withColumn("total_value", F.when(F.col("recency") == 7, float("nan")).otherwise(F.col("total_value")))
+    result = M.train_churn_tree(spark, many, str(tmp_path), M.TreeSettings(folds=2, max_depth=3))
+    assert len(result.spec.levels["address"]) > 4000
+    assert result.model.transform(many).where("pred IS NOT NULL").count() == 12000
