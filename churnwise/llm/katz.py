@@ -177,12 +177,13 @@ def counted(pairs: DataFrame, frequent: np.ndarray, frequent_counts: np.ndarray)
         before, word = (np.concatenate([np.cumsum(unpacked(r[name], np.uint64), dtype=np.uint64) for r in rows]) for name in ("before", "word"))
         text = np.concatenate([np.cumsum(unpacked(r["text"], np.int32)) + o for r, o in zip(rows, offsets, strict=False)]).astype(np.int64)
         order = np.lexsort((word, before))
-        before, word, text = before[order], word[order], text[order]
-        trained = np.concatenate(learn)[text].astype(float)
+        before, word, text = before[order], word[order], text[order].astype(np.int32)
+        del order
+        trained = np.concatenate(learn)[text]
 
         new_context = np.append(True, before[1:] != before[:-1])
         new_pair = new_context | np.append(True, word[1:] != word[:-1])
-        context, pair = np.cumsum(new_context) - 1, np.cumsum(new_pair) - 1
+        context, pair = (np.cumsum(x, dtype=np.int32) - np.int32(1) for x in (new_context, new_pair))
         pair_count = np.bincount(pair, trained)
         contexts = before[new_context]
         context_count = np.bincount(context, trained)
@@ -190,7 +191,7 @@ def counted(pairs: DataFrame, frequent: np.ndarray, frequent_counts: np.ndarray)
         spread = frequent[at] == contexts if len(frequent) else np.zeros(len(contexts), bool)
         context_count[spread] = frequent_counts[at[spread]]
 
-        c, total = pair_count[pair], context_count[context]
+        c, total = pair_count[pair].astype(np.float32), context_count[context]
         seen, real = c > 0, before != START
         n = offsets[-1]
         large = np.where(c > LARGEST_DISCOUNTED, LEAST_DISCOUNT, 0)
@@ -271,7 +272,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
     frequent = frequent_words(texts)
     frequent_counts = training_counts(texts, frequent)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * 3 // 2
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * 2
     path = new_run_folder(spark, "word-pairs")
     counted(dealt_pairs(texts, frequent, parts), frequent, frequent_counts).write.partitionBy("kind").parquet(path)
     found = spark.read.schema(FOUND).parquet(path)
