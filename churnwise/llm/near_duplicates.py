@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from churnwise.llm.components import components, relabelled
-from churnwise.llm.tables import stored, stored_small
+from churnwise.llm.tables import stored
 from churnwise.llm.words import mixed, shingles, word_chunks
 
 BANDS, ROWS = 32, 5
@@ -122,7 +122,7 @@ def linked_documents(docs: DataFrame, unique: DataFrame, size: int, percent: int
     """Components of the similarity links between documents with different sets: node, root.
 
     Documents that share a band form a group. In each pass some members of
-    each group lead: first one, then up to 64, 4,096 and so on. Leaders are
+    each group lead: first one, then up to 4, 16 and so on. Leaders are
     compared with all members of other components and then leave the group.
     A group is done when its members are in one component or all have led, so
     no candidate goes unseen, and members that are already linked are never
@@ -147,7 +147,7 @@ def linked_documents(docs: DataFrame, unique: DataFrame, size: int, percent: int
         likely = likely.where(estimated_similarity("registers_a", "registers_b") >= percent / 100 - SLACK).drop("registers_a", "registers_b")
         both = common_shingles("shingles_a", "shingles_b")
         checked = pair_up(likely, sets, "shingles").select("a", "b", "n_shingles_a", "n_shingles_b", both.alias("both"))
-        new = stored_small(checked.where(F.col("both") * 100 >= (F.col("n_shingles_a") + F.col("n_shingles_b") - F.col("both")) * percent).select("a", "b"), "near-links")
+        new = stored(checked.where(F.col("both") * 100 >= (F.col("n_shingles_a") + F.col("n_shingles_b") - F.col("both")) * percent).select("a", "b"), "near-links")
         if not new.isEmpty():
             links = new if links is None else links.unionAll(new)
             roots = components(links)
@@ -155,10 +155,10 @@ def linked_documents(docs: DataFrame, unique: DataFrame, size: int, percent: int
         left = groups.join(led, ["band", "doc_id"], "left_anti").drop("root").withColumn("root", F.col("doc_id"))
         left = relabelled(left, ["root"], roots) if roots is not None else left
         mixed_bands = left.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("band")
-        groups = stored_small(left.join(mixed_bands, "band"), "near-groups")
+        groups = stored(left.join(mixed_bands, "band"), "near-groups")
         if groups.isEmpty():
             return roots
-        leaders_at_most *= 64
+        leaders_at_most *= 4
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
