@@ -10,13 +10,12 @@ it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
 
 from churnwise.llm.components import components, relabelled
 from churnwise.llm.tables import stored
@@ -29,6 +28,7 @@ SEEDS = mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64))
 #: How far below the threshold an estimate may lie before a pair is given up:
 #: over five standard deviations of the share of equal registers.
 SLACK = 0.2
+BLOCK = 4096  # shingles of the documents that are compared at once
 
 
 def packed(values: np.ndarray) -> np.ndarray:
@@ -82,83 +82,110 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id and the whole sorted set of shingle hashes, eight bytes each."""
+    """doc_id, registers and the whole sorted set of shingle hashes, eight bytes each."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["doc_id", "shingles"])
+            found = list(shingle_sets(batch.column("text"), size))
+            columns = [[sketch(s).tobytes() if len(s) else None for s in found], [s.tobytes() for s in found]]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(x, pa.binary()) for x in columns]], names=["doc_id", "registers", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(read, "doc_id bigint, shingles binary")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(read, "doc_id bigint, registers binary, shingles binary")
 
 
-@F.arrow_udf(DoubleType())
-def estimated_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Share of equal registers, corrected for those that collide by accident.
+def estimated_similarity(registers: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Share of registers equal to those in each row of ``others``, less accidents.
 
     Different smallest hashes share their leading zeros in about a third of
     all cases, and then agree in the bits after them once in 2**MANTISSA.
     """
-    left, right = (np.frombuffer(b"".join(x.to_pylist()), "<u2").reshape(len(x), REGISTERS) for x in (a, b))
     accident = 1 / 3 / (1 << MANTISSA)
-    return pa.array(((left == right).mean(axis=1) - accident) / (1 - accident))
+    return ((others == registers).mean(axis=1) - accident) / (1 - accident)
 
 
-@F.arrow_udf(LongType())
-def common_shingles(a: pa.Array, b: pa.Array) -> pa.Array:
+def common_shingles(a: np.ndarray, b: np.ndarray) -> int:
     """Exact size of the intersection of two full sets."""
-    read = lambda x: np.frombuffer(x.as_py(), np.uint64)
-    return pa.array([len(np.intersect1d(read(x), read(y), assume_unique=True)) for x, y in zip(a, b, strict=True)], pa.int64())
-
-
-def pair_up(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
-    """Add a value of both documents of each pair, as ``value``_a and ``value``_b."""
-    for side in ("a", "b"):
-        pairs = pairs.join(table.select(F.col("doc_id").alias(side), F.col(value).alias(f"{value}_{side}")), side)
-    return pairs
+    at = np.minimum(np.searchsorted(a, b), len(a) - 1)
+    return int((a[at] == b).sum())
+
+
+def first_links(percent: int) -> Callable[..., Column]:
+    """A function of two blocks of documents: a link from each one in the first to any in the second."""
+
+    @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
+    def compare(askers: pa.Array, members: pa.Array) -> pa.Array:
+        found = []
+        for own, others in zip(askers, members, strict=True):
+            own, others = own.as_py(), others.as_py()
+            registers = np.frombuffer(b"".join(x["registers"] for x in others), "<u2").reshape(-1, REGISTERS)
+            sets = [np.frombuffer(x["shingles"], np.uint64) for x in others]
+            sizes = np.array([len(x) for x in sets])
+            links = []
+            for asker in own:
+                mine = np.frombuffer(asker["shingles"], np.uint64)
+                alike = estimated_similarity(np.frombuffer(asker["registers"], "<u2"), registers)
+                fits = np.minimum(sizes, len(mine)) * 100 >= np.maximum(sizes, len(mine)) * percent
+                likely = np.flatnonzero(fits & (alike >= percent / 100 - SLACK))
+                for i in likely[np.argsort(-alike[likely])]:
+                    both = common_shingles(sets[i], mine)
+                    if both * 100 >= (len(mine) + sizes[i] - both) * percent:
+                        links.append({"a": asker["doc_id"], "b": others[i]["doc_id"]})
+                        break
+            found.append(links)
+        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return compare
+
+
+def in_blocks(docs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """Gather each target's documents into blocks of about BLOCK shingles; a larger set is a block of its own."""
+    parts = docs.groupBy("target").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("parts"))
+    dealt = docs.join(parts, "target").select("target", "doc_id", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
+    return dealt.join(sets, "doc_id").groupBy("target", "part").agg(F.collect_list(F.struct("doc_id", "registers", "shingles")).alias(name)).drop("part")
 
 
 def linked_documents(docs: DataFrame, unique: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Components of the similarity links between documents with different sets: node, root.
 
-    Documents that share a band form a group. In each pass some members of
-    each group lead: first one, then up to 4, 16 and so on. Leaders are
-    compared with all members of other components and then leave the group.
-    A group is done when its members are in one component or all have led, so
-    no candidate goes unseen, and members that are already linked are never
-    paired.
+    Documents that share a band form a group; each is a component of its own
+    at first. In each pass some components of each group lead: the largest
+    one, then up to 8, 64 and so on. Of a leader and another component, the
+    members of the smaller one look for a link into the larger one, which
+    joins both. Leaders then leave the group. A group is done when one
+    component is left or all have led, so no candidate goes unseen, and
+    members that are already linked are never compared.
     """
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.expr("registers").substr(i * (2 * ROWS) + 1, F.lit(2 * ROWS))))
-    dealt = stored(unique.select("doc_id", F.explode(bands).alias("band")), "near-bands")
+    dealt = stored(unique.select("doc_id", "n_shingles", F.explode(bands).alias("band")), "near-bands")
     shared = dealt.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     groups = stored(dealt.join(shared, "band").withColumn("root", F.col("doc_id")), "near-groups")
     if groups.isEmpty():
         return None
-    members = groups.select("doc_id").distinct()
+    members = stored(groups.select("doc_id", "n_shingles").distinct(), "near-members")
     sets = stored(full_sets(docs.join(members, "doc_id", "left_semi"), size), "near-sets")
-    sizes, links, roots, leaders_at_most = unique.select("doc_id", "n_shingles"), None, None, 1
+    links, roots, leaders_at_most = None, None, 1
     while True:
-        slot = F.pmod(F.xxhash64("doc_id", F.lit(leaders_at_most)), F.lit(leaders_at_most))
-        leaders = groups.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("doc_id", "root")).alias("lead"))
-        met = leaders.join(groups, "band").where("lead.root <> root")
-        pairs = met.select(F.least("lead.doc_id", "doc_id").alias("a"), F.greatest("lead.doc_id", "doc_id").alias("b")).distinct()
-        fits = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
-        likely = pair_up(pair_up(pairs, sizes, "n_shingles").where(fits), unique, "registers")
-        likely = likely.where(estimated_similarity("registers_a", "registers_b") >= percent / 100 - SLACK).drop("registers_a", "registers_b")
-        both = common_shingles("shingles_a", "shingles_b")
-        checked = pair_up(likely, sets, "shingles").select("a", "b", "n_shingles_a", "n_shingles_b", both.alias("both"))
-        new = stored(checked.where(F.col("both") * 100 >= (F.col("n_shingles_a") + F.col("n_shingles_b") - F.col("both")) * percent).select("a", "b"), "near-links")
+        rank = F.struct(F.count(F.lit(1)).alias("n"), (-F.col("root")).alias("order"), F.col("root").alias("root"))
+        ranked = groups.groupBy("band", "root").agg(rank.alias("rank")).select("band", "rank")
+        slot = F.pmod(F.xxhash64("rank.root", F.lit(leaders_at_most)), F.lit(leaders_at_most))
+        leaders = stored(ranked.groupBy("band", slot.alias("slot")).agg(F.max("rank").alias("lead")).select("band", "lead"), "near-leaders")
+        met = leaders.join(ranked, "band").where("lead.root <> rank.root")
+        met = met.select("band", F.least("lead", "rank")["root"].alias("root"), F.greatest("lead", "rank")["root"].alias("target"))
+        askers = stored(met.join(groups, ["band", "root"]).select("target", "doc_id", "n_shingles").distinct(), "near-askers")
+        asked = members.withColumn("target", F.col("doc_id"))
+        asked = (asked if roots is None else relabelled(asked, ["target"], roots)).join(askers.select("target").distinct(), "target", "left_semi")
+        blocks = in_blocks(askers, sets, "askers").join(in_blocks(asked, sets, "members"), "target")
+        new = stored(blocks.select(F.inline(first_links(percent)("askers", "members"))), "near-links")
         if not new.isEmpty():
             links = new if links is None else links.unionAll(new)
             roots = components(links)
-        led = leaders.select("band", F.col("lead.doc_id").alias("doc_id"))
-        left = groups.join(led, ["band", "doc_id"], "left_anti").drop("root").withColumn("root", F.col("doc_id"))
-        left = relabelled(left, ["root"], roots) if roots is not None else left
+        left = groups.join(leaders.select("band", F.col("lead.root").alias("root")), ["band", "root"], "left_anti")
+        left = left if roots is None else relabelled(left, ["root"], roots)
         mixed_bands = left.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("band")
         groups = stored(left.join(mixed_bands, "band"), "near-groups")
         if groups.isEmpty():
             return roots
-        leaders_at_most *= 4
+        leaders_at_most *= 8
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
