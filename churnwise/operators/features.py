@@ -38,6 +38,7 @@ RATIO_NAMES = {
     "unique_categories": "category",
 }
 COUNT_MODES = ("exact", "sentinel", "approx")
+LINES_AT_ONCE = 10_000  # lines of one user and minute that one task writes out together
 
 
 def anchor_of(lines: DataFrame) -> Column:
@@ -188,7 +189,7 @@ def gap_days(lines: DataFrame) -> DataFrame:
     collapsed to distinct ``(user, minute)`` pairs with their multiplicity, so
     the per-user window sorts at most one row per minute of the user's
     history however many lines a hot account holds; the multiplicity is then
-    expanded back. Of several lines with the same time, one takes the gap
+    expanded back, in chunks that are dealt to all tasks. Of several lines with the same time, one takes the gap
     from the previous time and the others get 0; the user's first line gets
     NULL.
     """
@@ -202,12 +203,12 @@ def gap_days(lines: DataFrame) -> DataFrame:
     gaps = times.withColumn(
         "gap", F.datediff(F.to_date("transaction_time"), F.to_date(prev))
     )
-    expanded = gaps.select(
-        "user_id",
-        "transaction_time",
-        "gap",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("k"),
-    )
+    chunks = gaps.select(
+        "user_id", "transaction_time", "gap", "n",
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"), F.lit(LINES_AT_ONCE).cast("long"))).alias("first"),
+    ).repartition("user_id", "transaction_time", "first")
+    last = F.least(F.col("n"), F.col("first") + (LINES_AT_ONCE - 1))
+    expanded = chunks.select("user_id", "transaction_time", "gap", F.explode(F.sequence("first", last)).alias("k"))
     return expanded.select(
         "user_id",
         "transaction_time",

@@ -30,8 +30,10 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import dataclass, field
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
@@ -47,6 +49,7 @@ MEDIAN_ACCURACY = 10000  # percentile_approx accuracy: rank error at most 1/1000
 _FEATURES = "_m_features"
 _LABEL = "_m_label"
 _LEAF = "_m_leaf"
+_FOLD = "_m_fold"
 
 
 def _idx(c: str) -> str:
@@ -102,20 +105,21 @@ def level_lists(train: DataFrame, cols=CATEGORICAL_COLUMNS) -> dict[str, list[st
     return {c: sorted(v, key=lambda s: [ord(ch) for ch in s]) for c, v in out.items()}
 
 
-def factor_indexer(levels: dict[str, list[str]], cols) -> StringIndexerModel:
-    """Codes each column by its level list; NULL and unseen values get code ``n``."""
-    cols = list(cols)
-    return StringIndexerModel.from_arrays_of_labels(
-        [levels[c] for c in cols],
-        inputCols=cols,
-        outputCols=[_idx(c) for c in cols],
-        handleInvalid="keep",
-    )
+def factor_indexers(levels: dict[str, list[str]], cols) -> list[StringIndexerModel]:
+    """Codes each column by its level list; NULL and unseen values get code ``n``.
+
+    Each column has an indexer of its own: one for several columns would give
+    such values the first column's ``n`` everywhere.
+    """
+    return [
+        StringIndexerModel.from_arrays_of_labels([levels[c]], inputCols=[c], outputCols=[_idx(c)], handleInvalid="keep")
+        for c in cols
+    ]
 
 
 def encode_factors(df: DataFrame, levels: dict[str, list[str]], cols=CATEGORICAL_COLUMNS) -> DataFrame:
     """Adds ``<col>_code`` (int) for each factor: its level's position, or ``n``."""
-    coded = factor_indexer(levels, cols).transform(df)
+    coded = PipelineModel(stages=factor_indexers(levels, cols)).transform(df)
     return coded.select(*df.columns, *[F.col(_idx(c)).cast("int").alias(f"{c}_code") for c in cols])
 
 
@@ -378,10 +382,8 @@ class FrameSpec:
     numeric: list[str]
 
     def stages(self) -> list:
-        stages = []
         coded = [c for c in self.kept_factors if self.levels.get(c)]
-        if coded:
-            stages.append(factor_indexer(self.levels, coded))
+        stages = factor_indexers(self.levels, coded)
         stages.append(SQLTransformer(statement=fill_statement(self.medians, self.numeric)))
         stages.append(
             SQLTransformer(statement=f"SELECT *, CAST(`{LABEL}` AS DOUBLE) AS `{_LABEL}` FROM __THIS__")
@@ -455,24 +457,28 @@ class GrownTree:
         return self.tree.transform(self.prep.transform(df))
 
 
-def _fit(spark: SparkSession, rows: DataFrame, spec: FrameSpec, settings: TreeSettings, scratch: str):
-    prep = Pipeline(stages=spec.stages()).fit(rows)
-    tree = _classifier(spec, settings).fit(prep.transform(rows))
-    return prep, tree, read_tree_shape(spark, tree, scratch)
+def _fit(spark: SparkSession, frame: DataFrame, spec: FrameSpec, settings: TreeSettings, scratch: str):
+    tree = _classifier(spec, settings).fit(frame)
+    return tree, read_tree_shape(spark, tree, scratch)
 
 
 def grow_tree(
-    spark: SparkSession, train: DataFrame, spec: FrameSpec, settings: TreeSettings, scratch: str
+    spark: SparkSession, train: DataFrame, spec: FrameSpec, settings: TreeSettings, scratch: str, frame: DataFrame | None = None
 ) -> GrownTree:
-    """Fits the unpruned tree and derives its weakest-link sequence."""
-    prep, tree, shape = _fit(spark, train, spec, settings, scratch)
-    counts = {k[0]: v for k, v in leaf_label_counts(tree.transform(prep.transform(train))).items()}
+    """Fits the unpruned tree and derives its weakest-link sequence.
+
+    ``frame`` is the model frame of ``train``, if the caller already has it.
+    """
+    prep = Pipeline(stages=spec.stages()).fit(train)
+    frame = prep.transform(train) if frame is None else frame
+    tree, shape = _fit(spark, frame, spec, settings, scratch)
+    counts = {k[0]: v for k, v in leaf_label_counts(tree.transform(frame)).items()}
     return GrownTree(prep, tree, pruning_path(shape, counts))
 
 
 def cross_validate(
     spark: SparkSession,
-    train: DataFrame,
+    frame: DataFrame,
     spec: FrameSpec,
     full: PruningPath,
     settings: TreeSettings,
@@ -481,13 +487,13 @@ def cross_validate(
     """Held-out error of every cp of the full-data path, by k user-id folds.
 
     Each fold's tree is fitted on the other folds and pruned along its own
-    path; one pass over the training rows per fold counts rows by
-    ``(held out, leaf, label)``. Returns one dict per distinct cp with
+    path; one pass over the model frame per fold counts rows by
+    ``(held out, leaf, label)``. Folds run side by side, as one small fit
+    leaves most of a cluster idle. Returns one dict per distinct cp with
     ``cp, leaves, cv_error, cv_se, chosen`` (one-standard-error rule) and the
     ``subtree`` itself.
     """
     k = settings.folds
-    with_fold = train.withColumn("_m_fold", fold_of(F.col("user_id"), k))
     cps: dict[float, Subtree] = {}
     for s in full.subtrees:
         cps[round(s.cp, 12)] = s  # the smallest subtree for a given cp
@@ -498,22 +504,25 @@ def cross_validate(
         cp: (math.sqrt(cp * grid[i + 1]) if i + 1 < len(grid) else math.inf)
         for i, cp in enumerate(grid)
     }
-    errors = {cp: [] for cp in grid}
-    for f in range(k):
-        held_out = F.col("_m_fold") == f
-        prep, tree, shape = _fit(spark, with_fold.where(~held_out), spec, settings, f"{scratch}/fold-{f}")
-        scored = tree.transform(prep.transform(with_fold.withColumn("_m_held", held_out)))
-        both = leaf_label_counts(scored, by=("_m_held",))
+
+    def fold_errors(f: int) -> list[float]:
+        held_out = F.col(_FOLD) == f
+        tree, shape = _fit(spark, frame.where(~held_out), spec, settings, f"{scratch}/fold-{f}")
+        both = leaf_label_counts(tree.transform(frame.withColumn("_m_held", held_out)), by=("_m_held",))
         fold_path = pruning_path(shape, {leaf: c for (held, leaf), c in both.items() if not held})
         counts = {leaf: c for (held, leaf), c in both.items() if held}
         total = sum(a + b for a, b in counts.values())
+        found = []
         for cp in grid:
             mapping = fold_path.leaf_map(fold_path.at(probe[cp]))
             wrong = sum((n1 if mapping[leaf][1] == 0 else n0) for leaf, (n0, n1) in counts.items())
-            errors[cp].append(wrong / total if total else 0.0)
+            found.append(wrong / total if total else 0.0)
+        return found
+
+    with ThreadPool(k) as pool:
+        by_fold = pool.map(lambda task: task(), [inheritable_thread_target(spark)(partial(fold_errors, f)) for f in range(k)])
     table = []
-    for cp in grid:
-        e = errors[cp]
+    for cp, e in zip(grid, zip(*by_fold, strict=True), strict=True):
         mean = sum(e) / len(e)
         se = math.sqrt(sum((x - mean) ** 2 for x in e) / (len(e) - 1) / len(e)) if len(e) > 1 else 0.0
         table.append({"cp": cp, "leaves": cps[cp].leaves, "cv_error": mean, "cv_se": se, "chosen": False, "subtree": cps[cp]})
@@ -540,20 +549,22 @@ def train_churn_tree(
 ) -> TrainingResult:
     """Fits, cross-validates and prunes the churn tree on the training rows.
 
-    The training rows are persisted (memory, spilling to disk) for the
-    k + 1 fits and released afterwards.
+    The model frame is built once. Its fold, label and predictor vector are
+    persisted (memory, spilling to disk) for the k + 1 fits and released
+    afterwards.
     """
     settings = settings or TreeSettings()
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    spec = frame_spec(train)
+    frame = model_frame(train, spec).select(fold_of(F.col("user_id"), settings.folds).alias(_FOLD), _LABEL, _FEATURES)
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        spec = frame_spec(train)
-        grown = grow_tree(spark, train, spec, settings, f"{scratch}/tree")
-        table = cross_validate(spark, train, spec, grown.path, settings, f"{scratch}/cv")
+        grown = grow_tree(spark, train, spec, settings, f"{scratch}/tree", frame)
+        table = cross_validate(spark, frame, spec, grown.path, settings, f"{scratch}/cv")
         subtree = next(r["subtree"] for r in table if r["chosen"])
         model = prune(grown, spec, subtree, settings)
         return TrainingResult(model, grown, spec, table)
     finally:
-        train.unpersist()
+        frame.unpersist()
 
 
 def prune(grown: GrownTree, spec: FrameSpec, sub: Subtree, settings: TreeSettings) -> ChurnModel:

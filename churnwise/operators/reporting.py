@@ -1,8 +1,8 @@
 """Reports over features and predictions: sweeps, cohorts, segments, greetings.
 
 All reports are aggregations that Spark computes partially on each task
-before a small final merge. Lookups of the two code lists are broadcast
-only after their size has been checked; otherwise they are ordinary joins.
+before a small final merge. Spark chooses how to join the two code lists by
+their size.
 """
 
 from __future__ import annotations
@@ -148,8 +148,7 @@ def churn_by_home_location(features: DataFrame, lines: DataFrame) -> DataFrame:
 def enrich_predictions(predictions: DataFrame, age_bands: DataFrame, region_codes: DataFrame) -> DataFrame:
     """Decodes age and address codes; unknown or NULL codes give NULLs, rows stay.
 
-    Codes are matched exactly. Both code lists are broadcast after a size
-    check, so the prediction rows are never shuffled for this.
+    Codes are matched exactly.
     """
     ages = age_bands.select("age", "age_range")
     regions = region_codes.select("address", "region", "latitude", "longitude")
@@ -232,6 +231,19 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max("pred").alias("pred"))
 
 
+def prediction_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers by their predicted class in two scoring runs.
+
+    A customer with several rows in a run counts once, with the largest
+    class; one that a run lacks has NULL for it, which is no change.
+    """
+    runs = latest_predictions(before).withColumnRenamed("pred", "pred_before").join(
+        latest_predictions(after).withColumnRenamed("pred", "pred_after"), "user_id", "full"
+    )
+    changed = F.coalesce(F.col("pred_before") != F.col("pred_after"), F.lit(False))
+    return runs.groupBy("pred_before", "pred_after").agg(F.count(F.lit(1)).alias("customers")).withColumn("changed", changed)
+
+
 def reply_for(pred: Column) -> Column:
     """The greeting text for a stored prediction (NULL: not a known customer)."""
     return (

@@ -18,7 +18,7 @@ from churnwise.operators import ingest
 from churnwise.operators.quality import tag_quarantine
 from churnwise.sources import catalog
 from churnwise.sources import partitioned as part
-from churnwise.sources.text_tables import read_features, write_features
+from churnwise.sources.text_tables import read_features, reading_options, write_features
 
 
 def ingest_activities(
@@ -42,6 +42,21 @@ def ingest_activities(
     return part.read_activities(spark, path)
 
 
+def load_delivery(spark: SparkSession, raw_lines: DataFrame, delivery: int, path: str) -> DataFrame:
+    """Adds one numbered delivery of raw lines to an activity table that keeps deliveries apart.
+
+    The table is partitioned by delivery, then by day, so lines for old days
+    join those of other deliveries there. Loading a delivery again replaces
+    all that its earlier load wrote, also in days that it no longer has;
+    this holds after a stopped load, too. Returns the whole table.
+    """
+    acts = ingest.with_calendar_keys(ingest.normalize_activities(raw_lines))
+    columns = [f.name for f in schemas.ACTIVITIES.fields]
+    part.write_partitioned(acts.select(*columns), f"{path}/delivery={int(delivery)}", overwrite="full")
+    schema = T.StructType([T.StructField("delivery", T.IntegerType()), *schemas.ACTIVITIES.fields])
+    return part.read_partitioned(spark, path, schema).select("delivery", *columns)
+
+
 def ingest_users(
     spark: SparkSession,
     profiles: DataFrame,
@@ -52,10 +67,12 @@ def ingest_users(
     """Loads profiles of buying users, partitioned by registration date.
 
     The registration date is the day before the user's first parsable
-    purchase time, over all of the user's lines. The table is replaced as a
-    whole on every run.
+    purchase time, over all of the user's lines: raw ones, or those of the
+    activity table, whose times are parsed already. The table is replaced as
+    a whole on every run.
     """
-    users = ingest.registered_users(profiles, ingest.with_parsed_time(raw_lines))
+    parsed = dict(raw_lines.dtypes)["transaction_time"] != "string"
+    users = ingest.registered_users(profiles, raw_lines if parsed else ingest.with_parsed_time(raw_lines))
     part.write_partitioned_users(users, path)
     if table:
         catalog.declare_table(spark, table, path, schemas.USERS, schemas.PARTITION_KEYS)
@@ -96,9 +113,13 @@ def build_feature_tables(
     threshold: int = C.DEFAULT_THRESHOLD,
     fraction: float = 0.7,
     seed: int = 123,
+    database: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Writes the scoring table, then the training table as its sampled copy.
 
+    With ``database`` set, both are (re)declared in the catalog, as
+    ``<database>.scoring_features`` and ``<database>.training_features``.
+
     The features are aggregated once: the training table is filtered from
     the written scoring table instead of being computed again. Returns
     ``(training, scoring)`` read back from ``<root>/training`` and
@@ -106,6 +127,10 @@ def build_feature_tables(
     """
     scoring = build_feature_table(spark, lines, profiles, f"{root}/scoring", period, threshold)
     write_features(feat.training_sample(scoring, fraction, seed), f"{root}/training")
+    if database:
+        options = {k: v if isinstance(v, str) else str(v).lower() for k, v in reading_options().items()}
+        for name in ("training", "scoring"):
+            catalog.declare_table(spark, f"{database}.{name}_features", f"{root}/{name}", schemas.FEATURES, fmt="csv", options=options)
     return read_features(spark, f"{root}/training"), scoring
 
 

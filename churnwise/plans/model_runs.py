@@ -48,10 +48,9 @@ def factor_levels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_constant_factors(spark: SparkSession, tables: str) -> DataFrame:
-    """Which categorical predictors training keeps; stored beside the model path."""
+    """Which categorical predictors training keeps, as stored with the model."""
     root = new_run_folder(spark, "factor-decisions")
-    decisions = M.factor_decisions(_training_rows(spark, tables, root))
-    decisions.write.mode("overwrite").parquet(f"{root}/model/factor_decisions")
+    _trained(spark, tables, root)
     return spark.read.parquet(f"{root}/model/factor_decisions")
 
 
@@ -146,6 +145,21 @@ def prune_tree(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("user_id", F.col("pruned_leaf").alias("leaf"), "pred")
 
 
+def register_feature_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes both feature tables, declares them in the database ``churn`` and counts their rows by name."""
+    t = ChurnTables(spark, tables)
+    root = new_run_folder(spark, "feature-tables")
+    jobs.build_feature_tables(spark, _lines(spark, tables), t.user_profiles(), root, PERIOD, THRESHOLD, FRACTION, SEED, "churn")
+    training, scoring = [
+        spark.table(f"churn.{name}").agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum("churn"), F.lit(0)).cast("long").alias("churners"), F.count_if(F.col("history_rows") == 0).alias("without_history"),
+        )
+        for name in ("training_features", "scoring_features")
+    ]
+    return training.unionAll(scoring)
+
+
 def score_users(spark: SparkSession, tables: str) -> DataFrame:
     """The feature table with a predicted class for every row."""
     root = new_run_folder(spark, "score-users")
@@ -200,4 +214,5 @@ def churn_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
     """Raw tables to the published reporting table in one call."""
     t = ChurnTables(spark, tables)
     root = new_run_folder(spark, "end-to-end")
-    return modeling.run_end_to_end(spark, t.activity_lines(), t.user_profiles(), root)
+    codes = {"age_bands": t.age_bands(), "region_codes": t.region_codes()}
+    return modeling.run_end_to_end(spark, t.activity_lines(), t.user_profiles(), root, code_lists=codes)

@@ -16,6 +16,7 @@ from churnwise import schemas
 from churnwise.functions import churn as C
 from churnwise.operators import model as M
 from churnwise.plans import jobs
+from churnwise.sources import catalog
 from churnwise.sources import predictions as P
 
 
@@ -68,12 +69,15 @@ def run_end_to_end(
     fraction: float = 0.7,
     seed: int = 123,
     settings: M.TreeSettings | None = None,
+    code_lists: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Raw lines and profiles to the published reporting table, in one call.
 
     1. ingest lines and profiles into partitioned tables, declared in the
-       catalog as ``<database>.activities`` and ``<database>.users``;
-    2. write the training (sampled) and scoring tables from those tables;
+       catalog as ``<database>.activities`` and ``<database>.users``, and
+       store the ``code_lists`` as tables under their names;
+    2. write the training (sampled) and scoring tables from those tables and
+       declare them as ``training_features`` and ``scoring_features``;
     3. train, prune and store the model;
     4. score every customer with the stored model and write prediction
        files of at most 20,000 rows;
@@ -82,10 +86,13 @@ def run_end_to_end(
     Scoring (step 4 onward) only needs the model path and can run alone.
     """
     acts = jobs.ingest_activities(spark, raw_lines, f"{root}/activities", f"{database}.activities")
-    users = jobs.ingest_users(spark, profiles, raw_lines, f"{root}/users", f"{database}.users")
+    users = jobs.ingest_users(spark, profiles, acts, f"{root}/users", f"{database}.users")
+    for name, codes in (code_lists or {}).items():
+        codes.write.mode("overwrite").parquet(f"{root}/{name}")
+        catalog.declare_table(spark, f"{database}.{name}", f"{root}/{name}", codes.schema)
     profile_cols = users.select("user_id", "age", "address", "gender", "user_type")
     train, scoring = jobs.build_feature_tables(
-        spark, acts, profile_cols, root, period, threshold, fraction, seed
+        spark, acts, profile_cols, root, period, threshold, fraction, seed, database
     )
     train_and_store(spark, train, f"{root}/model", settings)
     predictions = score_and_export(spark, f"{root}/model", scoring, f"{root}/predictions")
@@ -94,6 +101,27 @@ def run_end_to_end(
     )
 
 
+def refresh_predictions(
+    spark: SparkSession,
+    activities: DataFrame,
+    profiles: DataFrame,
+    model_path: str,
+    root: str,
+    database: str = "churn",
+    period: int = C.DEFAULT_PERIOD_DAYS,
+    threshold: int = C.DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Brings all published predictions up to date with the activity table, without retraining.
+
+    Rebuilds the scoring table, scores it with the stored model, and replaces
+    the prediction files and the reporting table, which is returned. Can run
+    as often as purchases arrive.
+    """
+    scoring = jobs.build_feature_table(spark, activities, profiles, f"{root}/scoring", period, threshold)
+    predictions = score_and_export(spark, model_path, scoring, f"{root}/predictions")
+    return P.publish_predictions(spark, predictions, f"{database}.churn_predictions", f"{root}/reporting")
+
+
 def leaf_report(model: M.ChurnModel, rows: DataFrame) -> DataFrame:
     """Per pruned leaf: its class, rows and observed churners."""
     return (

@@ -20,6 +20,11 @@ NULL_TOKEN = "\\N"
 TEXT_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def reading_options(null_token: str = NULL_TOKEN) -> dict:
+    """How Spark reads a feature table; also used to declare one in the catalog."""
+    return {"header": False, "nullValue": null_token, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST", **TEXT_OPTIONS}
+
+
 def write_features(
     df: DataFrame,
     path: str,
@@ -39,8 +44,4 @@ def write_features(
 
 def read_features(spark: SparkSession, path: str, null_token: str = NULL_TOKEN) -> DataFrame:
     """Reads a feature table by position with the 26 names and types."""
-    return (
-        spark.read.schema(schemas.FEATURES)
-        .options(header=False, nullValue=null_token, multiLine=True, lineSep="\n", mode="FAILFAST", **TEXT_OPTIONS)
-        .csv(path)
-    )
+    return spark.read.schema(schemas.FEATURES).options(**reading_options(null_token)).csv(path)

@@ -1,10 +1,8 @@
 """Structured Streaming versions of the ingest, registration, feature and greeting jobs.
 
 Every job keeps its progress in a checkpoint folder, so a stopped query
-restarted on the same folder neither loses nor repeats input. Sinks are
-exactly-once: the partitioned file sink records committed files in its
-metadata log, and ``foreachBatch`` writers overwrite the partition of their
-own batch id, so a replayed batch replaces its earlier attempt.
+restarted on the same folder neither loses nor repeats input. Writers of
+batches overwrite what an earlier attempt at the same batch wrote.
 
 Per-user state (first purchase times) lives in the state store; for
 millions of users, the RocksDB provider
@@ -15,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from churnwise import schemas
@@ -23,6 +22,7 @@ from churnwise.functions.time import registration_date
 from churnwise.operators import ingest
 from churnwise.operators import reporting
 from churnwise.operators.features import RATIO_NAMES
+from churnwise.sources import partitioned as part
 
 
 def _batch_writer(path: str, keys: tuple[str, ...] = ()):
@@ -40,6 +40,39 @@ def _batch_writer(path: str, keys: tuple[str, ...] = ()):
     return write
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def _day_writer(table: str, staging: str):
+    """A foreachBatch function that merges a batch into the days of the activity table it touches.
+
+    The new content of these days is completed at ``staging`` first and then
+    replaces them. A batch that was stopped in between is repeated from there,
+    so its lines are never added twice.
+    """
+    keys = schemas.PARTITION_KEYS
+    day = F.concat_ws("-", *keys)  # empty for lines without a time
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        schema = T.StructType([*schemas.ACTIVITIES.fields, T.StructField("batch_id", T.LongType())])
+        staged = spark.read.schema(schema).parquet(staging) if _exists(spark, f"{staging}/_SUCCESS") else None
+        last = staged.select("batch_id").first() if staged is not None else None
+        if last is None or last.batch_id != batch_id:
+            days = [r[0] for r in batch.select(day).distinct().collect()]  # no more than the calendar has
+            if not days:
+                return
+            if _exists(spark, table):
+                batch = batch.unionByName(part.read_activities(spark, table).where(day.isin(days)))
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(staging)
+            staged = spark.read.schema(schema).parquet(staging)
+        part.write_partitioned_activities(staged, table)
+
+    return write
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -47,7 +80,7 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def read_file_stream(
-    spark: SparkSession, landing: str, schema, files_per_batch: int = 1, recursive: bool = True
+    spark: SparkSession, landing: str, schema, files_per_batch: int = 1000, recursive: bool = True
 ) -> DataFrame:
     """Rows arriving as Parquet files anywhere under ``landing``, with a fixed schema."""
     return (
@@ -58,7 +91,7 @@ def read_file_stream(
     )
 
 
-def read_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
     """Raw purchase lines arriving as Parquet files under ``landing``."""
     return read_file_stream(spark, landing, schemas.ACTIVITY_LINES, files_per_batch)
 
@@ -66,15 +99,14 @@ def read_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
 def stream_ingest_activities(
     raw_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Appends arriving lines to the day-partitioned activity table, exactly once."""
+    """Adds arriving lines to the day-partitioned activity table, exactly once.
+
+    The table stays an ordinary one: the batch ingest can correct days of it
+    at any time between batches, and each day keeps few files.
+    """
     acts = ingest.with_calendar_keys(ingest.normalize_activities(raw_stream))
     acts = acts.select(*[f.name for f in schemas.ACTIVITIES.fields])
-    writer = (
-        acts.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(*schemas.PARTITION_KEYS)
-        .option("path", table_path)
-    )
+    writer = acts.writeStream.outputMode("append").foreachBatch(_day_writer(table_path, f"{checkpoint}-days"))
     return _start(writer, checkpoint, available_now)
 
 
@@ -163,8 +195,8 @@ def stream_feature_partials(
     """Logs per-batch partial aggregates from which features are rebuilt at any anchor.
 
     Each batch writes ``<partials_path>/days`` and ``<partials_path>/values``
-    for its own batch id. The partials are much smaller than the lines and
-    do not depend on the anchor: history is chosen at read time by day.
+    for its own batch id. The partials do not depend on the anchor: history
+    is chosen at read time by day.
     """
     lines = ingest.with_parsed_time(raw_stream).where(F.col("user_id").isNotNull())
     day_writer = _batch_writer(f"{partials_path}/days")
