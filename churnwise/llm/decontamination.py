@@ -75,9 +75,10 @@ def fingerprinted(windows: DataFrame) -> DataFrame:
 
 
 def item_windows(docs: DataFrame, items: DataFrame, at_once: int) -> DataFrame:
-    """doc_id and places (start, length) where a window may resemble an item.
+    """doc_id and places (start, length, size) where a window may resemble an item of ``length`` words.
 
-    Benchmark shingles are sent to all tasks, ``at_once`` at most; a larger
+    Where an item would begin before the document does, one window has the
+    item's full length and one ends where the item would end. Benchmark shingles are sent to all tasks, ``at_once`` at most; a larger
     benchmark takes several passes.
     """
     own = items.select(F.size("words").alias("length"), F.posexplode(shingle_hashes(F.col("words"))).alias("offset", "hash")).distinct()
@@ -89,11 +90,13 @@ def item_windows(docs: DataFrame, items: DataFrame, at_once: int) -> DataFrame:
     for i in range(passes):
         part = own.where(F.pmod("hash", F.lit(passes)) == i)
         hits = runs.join(F.broadcast(part), "hash")
-        found.append(stored(hits.select("doc_id", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "length").distinct(), "benchmark-places"))
+        found.append(stored(hits.select("doc_id", (F.col("place") - F.col("offset")).alias("begin"), "length").distinct(), "benchmark-places"))
     places = found[0]
     for more in found[1:]:
         places = places.unionAll(more)
-    return places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("places"))
+    sizes = F.array_distinct(F.array(F.col("length"), F.col("length") + F.least(F.col("begin"), F.lit(0))))
+    places = places.select("doc_id", F.greatest(F.col("begin"), F.lit(0)).alias("start"), "length", F.explode(sizes).alias("size"))
+    return places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "size")).alias("places"))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, at_once: int = 500_000) -> DataFrame:
@@ -103,7 +106,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     n_words and similarity: the weight of the five-word shingles that passage
     and item share, divided by that of all their shingles, at least
     ``similarity``. Of overlapping windows that match the same item, all are
-    returned. Letter case doesn't matter.
+    returned. A passage that the document's start or end cuts short is compared
+    with the whole item. Letter case doesn't matter.
 
     Null and empty texts and items match nothing. Items or texts of fewer than
     five words match as a whole only. Repeated rows give one result for each
@@ -112,16 +116,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
     near = item_windows(docs, items, at_once).withColumnRenamed("doc_id", "_id")
     texts = docs.select("doc_id", "text").join(near, F.col("doc_id") == F.col("_id"))
-    cut = F.transform("places", lambda p: F.struct(p["start"].alias("start"), F.slice(F.col("words"), p["start"] + 1, p["length"]).alias("words")))
+    cut = F.transform("places", lambda p: F.struct(p["start"].alias("start"), p["length"].alias("length"), F.slice(F.col("words"), p["start"] + 1, p["size"]).alias("words")))
     windows = texts.select("doc_id", "places", words(F.col("text")).alias("words")).select("doc_id", F.explode(cut).alias("w"))
-    windows = stored(fingerprinted(windows.select("doc_id", F.col("w.start").alias("first_word"), F.col("w.words").alias("words"))), "benchmark-windows")
+    windows = stored(fingerprinted(windows.select("doc_id", F.col("w.start").alias("first_word"), "w.length", F.col("w.words").alias("words"))), "benchmark-windows")
     known = stored(fingerprinted(items), "benchmark-items")
 
     keyed = lambda df, *names: df.select(*names, "n_words", "fingerprint", F.explode(blocks(F.col("fingerprint"))).alias("block"))
-    a, b = keyed(windows, "doc_id", "first_word"), keyed(known, "item_id").withColumnRenamed("fingerprint", "own")
+    a = keyed(windows, "doc_id", "first_word", "length")
+    b = keyed(known, "item_id").withColumnsRenamed({"fingerprint": "own", "n_words": "length"})
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("own"))) <= RADIUS
-    pairs = a.join(b, ["n_words", "block"]).where(close).select("doc_id", "first_word", "n_words", "item_id").distinct()
-    both = pairs.join(windows.drop("fingerprint"), ["doc_id", "first_word", "n_words"]).join(known.select("item_id", F.col("shingles").alias("own")), "item_id")
+    pairs = a.join(b, ["length", "block"]).where(close).select("doc_id", "first_word", "length", "n_words", "item_id").distinct()
+    both = pairs.join(windows.drop("fingerprint"), ["doc_id", "first_word", "length", "n_words"]).join(known.select("item_id", F.col("shingles").alias("own")), "item_id")
     shared = total_weight(F.array_intersect("shingles", "own"))
     score = shared / (total_weight(F.col("shingles")) + total_weight(F.col("own")) - shared)
     return both.withColumn("similarity", score).where(F.col("similarity") >= similarity).select("doc_id", "item_id", "first_word", "n_words", "similarity").distinct()
