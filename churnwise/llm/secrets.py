@@ -3,7 +3,8 @@
 Keys, tokens and hashes of a known form are reported on their own. Parts that
 prove nothing alone (a random-looking string, a host name, a user name) are
 weak candidates: they are reported only when parts that complete each other
-stand close together in one scope, as in a configuration block.
+stand close together in one scope, as in a configuration block. A random-looking
+string is complete with a key identifier, or with a user name and a host name.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
 
-#: Names an access: a key identifier, or a user or client name that is set to a value.
-IDENTIFIER = re.compile(r"""(?:AKIA[A-Z0-9]{16,}|\b(?:user(?:name)?|login|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,}))""", re.I | re.A)
+#: Names a key, which only needs its secret.
+KEY_ID = re.compile(r"""(?:AKIA[A-Z0-9]{16,}|\baccess_?key(?:_?id)?["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,}))""", re.I | re.A)
+#: Names a user or client that is set to a value.
+IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""", re.I | re.A)
 #: Where it is used: a URL, or a host or endpoint that is set to a value.
 ENDPOINT = re.compile(r"""(?:\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,}|\b(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.:/-]{4,}))""", re.I | re.A)
 #: May be a secret: a long unbroken run of letters, digits and base64 signs.
@@ -73,11 +76,12 @@ def nearest(spans: list[Span], starts: list[int], at: Span, reach: int) -> Span
 
 
 def linked_spans(text: str, reach: int, min_entropy: float) -> list[Span]:
-    """Opaque strings that an identifier and an endpoint nearby turn into credentials.
+    """Opaque strings that other parts nearby turn into credentials.
 
     A scope is a block of lines without an empty one. Within it, each weak
-    secret is joined to the nearest identifier and endpoint that start at most
-    ``reach`` characters away; only with both are all three reported.
+    secret is joined to the nearest key identifier, user or client name, and
+    endpoint that start at most ``reach`` characters away. It is reported with
+    them if there is a key identifier, or both a name and an endpoint.
     """
     opaque = [
         m for m in OPAQUE.finditer(text)
@@ -87,9 +91,9 @@ def linked_spans(text: str, reach: int, min_entropy: float) -> list[Span]:
         return []
     parts = [
         [(m.start(), m.end(), kind) for m in pattern.finditer(text)]
-        for pattern, kind in ((IDENTIFIER, "identifier"), (ENDPOINT, "endpoint"))
+        for pattern, kind in ((KEY_ID, "identifier"), (IDENTIFIER, "identifier"), (ENDPOINT, "endpoint"))
     ]
-    if not all(parts):
+    if not (parts[0] or (parts[1] and parts[2])):
         return []
     ends = [m.start() for m in BLOCK_END.finditer(text)]
     scope = lambda span: bisect_left(ends, span[0])
@@ -98,8 +102,9 @@ def linked_spans(text: str, reach: int, min_entropy: float) -> list[Span]:
     for m in opaque:
         weak = (m.start(), m.end(), "linked")
         near = [nearest(spans, at, weak, reach) for spans, at in zip(parts, starts, strict=True)]
-        if all(s and scope(s) == scope(weak) for s in near):
-            found.update([weak, *near])
+        key, name, endpoint = (s if s and scope(s) == scope(weak) else None for s in near)
+        if key or (name and endpoint):
+            found.update(s for s in (weak, key, name, endpoint) if s)
     return sorted(found)
 
 
