@@ -68,10 +68,16 @@ def bits_per_character(value: str) -> float:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
 
 
-def nearest(spans: list[Span], starts: list[int], at: Span, reach: int) -> Span | None:
-    """The closest of some sorted spans that does not overlap ``at`` and starts within ``reach``."""
-    i = bisect_left(starts, at[0])
-    near = [s for s in spans[max(0, i - 2) : i + 2] if (s[1] <= at[0] or s[0] >= at[1]) and abs(s[0] - at[0]) <= reach]
+def nearest(spans: list[Span], starts: list[int], at: Span, ends: list[int], reach: int) -> Span | None:
+    """The closest of some sorted spans in the scope of ``at`` that does not overlap it and starts within ``reach``.
+
+    The spans don't overlap each other. So if the first one on a side is out
+    of scope or reach, all behind it are too. ``ends`` are the scopes' ends.
+    """
+    i, after = bisect_left(starts, at[0]), bisect_left(starts, at[1])
+    before = i - 1 if i and spans[i - 1][1] <= at[0] else i - 2
+    sides = [spans[k] for k in (before, after) if 0 <= k < len(spans)]
+    near = [s for s in sides if bisect_left(ends, s[0]) == bisect_left(ends, at[0]) and abs(s[0] - at[0]) <= reach]
     return min(near, key=lambda s: abs(s[0] - at[0]), default=None)
 
 
@@ -96,13 +102,11 @@ def linked_spans(text: str, reach: int, min_entropy: float) -> list[Span]:
     if not (parts[0] or (parts[1] and parts[2])):
         return []
     ends = [m.start() for m in BLOCK_END.finditer(text)]
-    scope = lambda span: bisect_left(ends, span[0])
     starts = [[s[0] for s in spans] for spans in parts]
     found = set()
     for m in opaque:
         weak = (m.start(), m.end(), "linked")
-        near = [nearest(spans, at, weak, reach) for spans, at in zip(parts, starts, strict=True)]
-        key, name, endpoint = (s if s and scope(s) == scope(weak) else None for s in near)
+        key, name, endpoint = (nearest(spans, at, weak, ends, reach) for spans, at in zip(parts, starts, strict=True))
         if key or (name and endpoint):
             found.update(s for s in (weak, key, name, endpoint) if s)
     return sorted(found)
