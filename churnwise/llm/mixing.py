@@ -41,7 +41,7 @@ def source_targets(sources: DataFrame, most: int) -> DataFrame:
         level, bounded = (total - sums["full"]) / sums["open"], sums["n"]
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, offset: float = 0.5) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, offset: float = 0.5, keys: tuple[str, ...] = ()) -> DataFrame:
     """How often to take each document so that sources reach their target sizes.
 
     Sources, in code point order with null last, get the ``weights`` in turn.
@@ -53,10 +53,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
 
     Null and empty texts have size 0 and count as documents of their source.
     Repeated rows are taken on their own. An empty table gives an empty
-    result. Other columns are neither read nor returned.
+    result. Columns named in ``keys`` are returned as well, to tell rows with
+    the same doc_id apart; others are neither read nor returned.
     """
-    sized = docs.select(F.col("doc_id").cast("bigint"), "source", text_words().alias("size"))
-    order = [F.col("source").asc_nulls_last(), F.col("size").asc(), F.col("doc_id").asc()]
+    sized = docs.select(F.col("doc_id").cast("bigint"), "source", text_words().alias("size"), *keys)
+    order = [F.col("source").asc_nulls_last(), *(F.col(name).asc() for name in ("size", "doc_id", *keys))]
     lined = stored(numbered(sized, order, "mixing-order", "place"), "mixing-places")
     found = lined.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("source_start"))
     ranked = numbered(found, [F.col("source").asc_nulls_last()], "mixing-sources", "rank")
@@ -70,5 +71,5 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
     return (
         lined.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", copies.cast("bigint"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *keys)
     )

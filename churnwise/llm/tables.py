@@ -32,6 +32,11 @@ def stored_small(df: DataFrame, name: str) -> DataFrame:
     return stored(df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism), name)
 
 
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """Add ``_row``, a number of its own for each row, and store the table so that it stays the same."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def numbered(df: DataFrame, order: list[Column], name: str, number: str) -> DataFrame:
     """Number all rows from 0 in the given order, without sorting them in one task.
 

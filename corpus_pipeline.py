@@ -1,7 +1,8 @@
 """From raw documents to a training corpus, in five stages.
 
 Each stage takes (spark, docs, folder of tables) and returns the documents it
-lets through; its result is stored before the next one starts.
+lets through; its result is stored before the next one starts. Rows may repeat
+a doc_id, so decisions are joined back on a key of each row.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from churnwise.llm.mixing import mix_sources
 from churnwise.llm.near_duplicates import near_duplicates
 from churnwise.llm.personal_data import mask_personal_data, train_tagger
 from churnwise.llm.quality import fit_resampler, sampling
-from churnwise.llm.tables import read_table, stored
+from churnwise.llm.tables import read_table, stored, with_row_keys
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,15 +25,24 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest doc_id."""
-    repeated = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest doc_id.
+
+    Texts without words resemble nothing; of these, one row is kept for each doc_id and text.
+    """
+    rows = with_row_keys(docs, "near-rows")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    known = rows.select("_row", "doc_id", F.sha2("text", 256).alias("digest"))
+    wordless = F.col("n_shingles") == 0
+    group = [F.when(~wordless, F.col("component_id")).alias("component"), F.when(wordless, F.struct("doc_id", "digest")).alias("same")]
+    kept = groups.join(known, "_row").groupBy(*group).agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_benchmark_passages(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs, "benchmark-rows")
+    found = find_benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +52,8 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until sources have their target sizes; ``copy`` counts from 1."""
-    taken = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    mixed = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
+    rows = with_row_keys(docs, "mixing-rows")
+    mixed = rows.join(mix_sources(rows, keys=("_row",)).where("copies > 0").select("_row", F.col("copies").alias("_copies")), "_row")
     return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
 
 
