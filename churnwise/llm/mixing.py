@@ -2,7 +2,7 @@
 
 Every source has a weight and a target size in words. Each document of a
 source is expected to be taken target / size times. Running sums of these
-expected copies, shifted by one random offset, cross a whole number once for
+expected copies, shifted by one random offset for each source, cross a whole number once for
 each copy: that fixes how often a document is taken, without drawing anything
 for single documents.
 """
@@ -41,15 +41,16 @@ def source_targets(sources: DataFrame, most: int) -> DataFrame:
         level, bounded = (total - sums["full"]) / sums["open"], sums["n"]
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, offset: float = 0.5, keys: tuple[str, ...] = ()) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, seed: int = 0, keys: tuple[str, ...] = ()) -> DataFrame:
     """How often to take each document so that sources reach their target sizes.
 
     Sources, in code point order with null last, get the ``weights`` in turn.
     Returns one row for each input row: doc_id, source, size (words),
     source_size, target, copies and taken (copies * size). Within a source,
     documents are lined up by size, so that long and short ones are taken
-    evenly and the words taken stay near the target. ``offset``, from 0 up to
-    1, shifts the choice; the same offset gives the same mix.
+    evenly and the words taken stay near the target. Each source's offset, from
+    0 up to 1, is a hash of its name and ``seed``: another seed gives another
+    mix, the same seed the same one.
 
     Null and empty texts have size 0 and count as documents of their source.
     Repeated rows are taken on their own. An empty table gives an empty
@@ -66,7 +67,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
 
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     place = F.col("place") - F.col("source_start")
-    crossed = lambda upto: F.floor(upto * ratio + F.lit(offset))
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 32)) / F.lit(1 << 32)
+    crossed = lambda upto: F.floor(upto * ratio + offset)
     copies = F.least(crossed(place + 1) - crossed(place), F.lit(most))
     return (
         lined.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
