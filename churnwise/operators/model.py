@@ -1,12 +1,12 @@
 """The churn classification tree: model frame, fit, cost-complexity pruning, scoring.
 
 Learning runs on Spark MLlib; only model metadata ever reaches the driver:
-the level lists of the categorical predictors, per-column medians, the node
-table of a fitted tree (at most ``2^(max_depth+1) - 1`` nodes, whatever the
-data size) and per-leaf class counts.
+per-column medians, the node table of a fitted tree (at most
+``2^(max_depth+1) - 1`` nodes, whatever the data size) and per-leaf class
+counts.
 
-* Factors are coded by ``StringIndexerModel`` with levels sorted by Unicode
-  code point; NULLs and levels unseen in training get the extra code ``n``.
+* Factors are read as the churn rate of their level, joined from the level
+  table that is stored with the model (:mod:`churnwise.operators.levels`).
   A factor with a single training level is dropped, and that decision is
   stored with the model.
 * Missing numbers are filled with the training median and flagged, because
@@ -21,39 +21,41 @@ data size) and per-leaf class counts.
   the one-standard-error rule; each fold's held-out errors are counted on
   Spark by ``(leaf, label)``.
 * The pruned tree is the grown tree plus a leaf-to-class map, applied as a
-  final ``SQLTransformer`` stage, so the whole model is one
-  ``PipelineModel`` that saves to and loads from shared storage.
+  final ``SQLTransformer`` stage. The model is that ``PipelineModel`` and its
+  level table, saved to and loaded from shared storage together.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.sampling import fold_of
+from churnwise.operators import levels as L
 from churnwise.schemas import CATEGORICAL_COLUMNS, NUMERIC_PREDICTORS
 
 LABEL = "churn"
 MEDIAN_ACCURACY = 10000  # percentile_approx accuracy: rank error at most 1/10000 of n
 
 _FEATURES = "_m_features"
+_NUMBERS = "_m_numbers"
 _LABEL = "_m_label"
 _LEAF = "_m_leaf"
 _FOLD = "_m_fold"
 
 
-def _idx(c: str) -> str:
-    return f"_m_{c}_code"
+def _rate(c: str) -> str:
+    return f"_m_{c}_rate"
 
 
 def _filled(c: str) -> str:
@@ -67,17 +69,9 @@ def _missing(c: str) -> str:
 # -- factors -------------------------------------------------------------------------
 
 
-def _unpivot_levels(df: DataFrame, cols) -> DataFrame:
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in cols]
-    )
-    return df.select(F.explode(pairs).alias("p")).select("p.column_name", "p.level")
-
-
 def factor_levels(train: DataFrame, cols=CATEGORICAL_COLUMNS + (LABEL,)) -> DataFrame:
     """Each categorical column's non-null levels with their row counts."""
-    levels = _unpivot_levels(train, cols).where(F.col("level").isNotNull())
-    return levels.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("rows"))
+    return L.factor_levels(train, cols)
 
 
 def factor_decisions(train: DataFrame, cols=CATEGORICAL_COLUMNS) -> DataFrame:
@@ -93,36 +87,6 @@ def factor_decisions(train: DataFrame, cols=CATEGORICAL_COLUMNS) -> DataFrame:
     return stacked.withColumn("kept", F.col("levels") != 1)
 
 
-def level_lists(train: DataFrame, cols=CATEGORICAL_COLUMNS) -> dict[str, list[str]]:
-    """Distinct non-null training levels per column, sorted by code point.
-
-    They are stored with the model, so the driver holds them while it trains.
-    """
-    distinct = _unpivot_levels(train, cols).where(F.col("level").isNotNull()).distinct()
-    out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in distinct.collect():
-        out[r["column_name"]].append(r["level"])
-    return {c: sorted(v, key=lambda s: [ord(ch) for ch in s]) for c, v in out.items()}
-
-
-def factor_indexers(levels: dict[str, list[str]], cols) -> list[StringIndexerModel]:
-    """Codes each column by its level list; NULL and unseen values get code ``n``.
-
-    Each column has an indexer of its own: one for several columns would give
-    such values the first column's ``n`` everywhere.
-    """
-    return [
-        StringIndexerModel.from_arrays_of_labels([levels[c]], inputCols=[c], outputCols=[_idx(c)], handleInvalid="keep")
-        for c in cols
-    ]
-
-
-def encode_factors(df: DataFrame, levels: dict[str, list[str]], cols=CATEGORICAL_COLUMNS) -> DataFrame:
-    """Adds ``<col>_code`` (int) for each factor: its level's position, or ``n``."""
-    coded = PipelineModel(stages=factor_indexers(levels, cols)).transform(df)
-    return coded.select(*df.columns, *[F.col(_idx(c)).cast("int").alias(f"{c}_code") for c in cols])
-
-
 # -- numbers ----------------------------------------------------------------------------
 
 
@@ -223,6 +187,10 @@ class PruningPath:
             out[k] = (top, 1 if n1 > n0 else 0)
         return out
 
+    def risks(self) -> dict[int, float]:
+        """Share of churners among each node's training rows; half for a node without rows."""
+        return {n: (c[1] / sum(c) if sum(c) else 0.5) for n, c in self.counts.items()}
+
     def kept_decrease(self, sub: Subtree) -> dict[str, float]:
         """Gini decrease of the splits that a subtree keeps, by predictor number."""
         total: dict[str, float] = {}
@@ -322,17 +290,19 @@ def leaf_label_counts(scored: DataFrame, by: tuple[str, ...] = ()) -> dict:
     return {tuple(r[k] for k in (*by, "leaf")): (r["n0"], r["n1"]) for r in rows}
 
 
-def pruning_statement(leaf_map: dict[int, tuple[int, int]]) -> str:
-    """SQL of the pruning stage: the pruned leaf id and class for each grown leaf."""
+def pruning_statement(leaf_map: dict[int, tuple[int, int]], risks: dict[int, float]) -> str:
+    """SQL of the pruning stage: the pruned leaf id, its class and its churn risk for each grown leaf."""
     if not leaf_map:
         raise ValueError("a fitted tree has at least one leaf")
-    leaf_pairs = ", ".join(f"{k}, {v[0]}" for k, v in sorted(leaf_map.items()))
-    class_pairs = ", ".join(f"{k}, {v[1]}" for k, v in sorted(leaf_map.items()))
     leaf = f"CAST(`{_LEAF}` AS INT)"
-    return (
-        f"SELECT *, CAST(element_at(map({leaf_pairs}), {leaf}) AS INT) AS pruned_leaf, "
-        f"CAST(element_at(map({class_pairs}), {leaf}) AS INT) AS pred FROM __THIS__"
-    )
+
+    def looked_up(values: dict[int, float]) -> str:
+        return f"element_at(map({', '.join(f'{k}, {v!r}' for k, v in sorted(values.items()))}), {leaf})"
+
+    node = looked_up({k: v[0] for k, v in leaf_map.items()})
+    pred = looked_up({k: v[1] for k, v in leaf_map.items()})
+    risk = looked_up({k: risks[v[0]] for k, v in leaf_map.items()})
+    return f"SELECT *, CAST({node} AS INT) AS pruned_leaf, CAST({pred} AS INT) AS pred, CAST({risk} AS DOUBLE) AS risk FROM __THIS__"
 
 
 # -- the model -----------------------------------------------------------------------------
@@ -342,93 +312,119 @@ def pruning_statement(leaf_map: dict[int, tuple[int, int]]) -> str:
 class TreeSettings:
     max_depth: int = 10
     min_instances_per_node: int = 5
-    min_bins: int = 64
+    max_bins: int = 64
     folds: int = 5
     seed: int = 123
 
 
+@dataclass
+class FrameSpec:
+    """How rows become predictor vectors: kept factors and their level table, medians, numeric columns."""
+
+    factors: dict[str, L.Factor]
+    kept_factors: list[str]
+    medians: dict[str, float | None]
+    numeric: list[str]
+    levels_path: str
+
+    @property
+    def rated(self) -> list[str]:
+        """The kept factors that have levels."""
+        return [c for c in self.kept_factors if self.factors[c].levels]
+
+    def predictors(self) -> list[str]:
+        """Readable names of the places in the predictor vector."""
+        return [*self.numeric, *[f"{c}_missing" for c in self.numeric], *self.rated]
+
+    def with_rates(self, df: DataFrame) -> DataFrame:
+        """Adds each factor's churn rates: over all training rows, then without each fold."""
+        out = L.with_levels(df, L.read_levels(df, self.levels_path), self.rated, rates="_m_{}_rates")
+        filled = {f"_m_{c}_rates": [F.coalesce(F.get(f"_m_{c}_rates", F.lit(i)), F.lit(x)) for i, x in enumerate(self.factors[c].other_rates)] for c in self.rated}
+        return out.withColumns({name: F.array(*rates) for name, rates in filled.items()})
+
+    def chosen_rates(self, df: DataFrame, without_fold: int | None = None) -> DataFrame:
+        """Puts one of the rates in use; without a fold's rows, if one is given."""
+        place = F.lit(0 if without_fold is None else without_fold + 1)
+        return df.withColumns({_rate(c): F.get(f"_m_{c}_rates", place) for c in self.rated})
+
+    def stages(self) -> list:
+        inputs = [_filled(c) for c in self.numeric] + [_missing(c) for c in self.numeric] + [_rate(c) for c in self.rated]
+        return [SQLTransformer(statement=fill_statement(self.medians, self.numeric)), VectorAssembler(inputCols=inputs, outputCol=_FEATURES)]
+
+
+def frame_spec(
+    train: DataFrame, levels_path: str, numeric=NUMERIC_PREDICTORS, factors=CATEGORICAL_COLUMNS, folds: int = TreeSettings.folds
+) -> FrameSpec:
+    """Decides the model frame on the training rows: level table, dropped factors, medians."""
+    found = L.store_levels(train, levels_path, factors, LABEL, fold_of(F.col("user_id"), folds), folds)
+    kept = [c for c in factors if found[c].levels != 1]
+    medians = {r["column_name"]: r["median"] for r in median_table(train, numeric).collect()}
+    return FrameSpec(found, kept, medians, list(numeric), levels_path)
+
+
 @dataclass
 class ChurnModel:
-    """A pruned churn tree as one MLlib pipeline, plus its metadata."""
+    """A pruned churn tree as one MLlib pipeline, plus its level table and metadata."""
 
     pipeline: PipelineModel
+    spec: FrameSpec
     info: dict
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Adds ``pred`` (0/1) and ``pruned_leaf``; keeps every input row and column."""
-        out = self.pipeline.transform(df)
-        return out.select(*df.columns, "pruned_leaf", "pred")
+        """Adds ``pred`` (0/1), ``risk`` (0 to 1) and ``pruned_leaf``; keeps every input row and column."""
+        out = self.pipeline.transform(self.spec.chosen_rates(self.spec.with_rates(df)))
+        return out.select(*df.columns, "pruned_leaf", "pred", "risk")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Stores the pipeline and its metadata (factor decisions, cp, medians) at ``path``."""
+        """Stores the pipeline, the level table and the metadata (factor decisions, cp, medians) at ``path``."""
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        meta = spark.createDataFrame([(json.dumps(self.info, sort_keys=True),)], "info string")
+        spark.read.parquet(self.spec.levels_path).write.mode("overwrite").parquet(f"{path}/levels")
+        facts = {**self.info, "spec": {k: v for k, v in asdict(self.spec).items() if k != "levels_path"}}
+        meta = spark.createDataFrame([(json.dumps(facts, sort_keys=True),)], "info string")
         meta.coalesce(1).write.mode("overwrite").text(f"{path}/info")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnModel:
-        pipeline = PipelineModel.load(f"{path}/pipeline")
         info = json.loads(spark.read.text(f"{path}/info").first()["value"])
-        return cls(pipeline, info)
-
-
-@dataclass
-class FrameSpec:
-    """What the model frame needs: level lists, kept factors, medians, numeric columns."""
-
-    levels: dict[str, list[str]]
-    kept_factors: list[str]
-    medians: dict[str, float | None]
-    numeric: list[str]
-
-    def stages(self) -> list:
-        coded = [c for c in self.kept_factors if self.levels.get(c)]
-        stages = factor_indexers(self.levels, coded)
-        stages.append(SQLTransformer(statement=fill_statement(self.medians, self.numeric)))
-        stages.append(
-            SQLTransformer(statement=f"SELECT *, CAST(`{LABEL}` AS DOUBLE) AS `{_LABEL}` FROM __THIS__")
-        )
-        inputs = [_filled(c) for c in self.numeric] + [_missing(c) for c in self.numeric]
-        inputs += [_idx(c) for c in coded]
-        stages.append(VectorAssembler(inputCols=inputs, outputCol=_FEATURES))
-        return stages
-
-    def max_categories(self) -> int:
-        return max([len(self.levels.get(c, [])) + 1 for c in self.kept_factors] + [2])
-
-
-def frame_spec(train: DataFrame, numeric=NUMERIC_PREDICTORS, factors=CATEGORICAL_COLUMNS) -> FrameSpec:
-    """Decides the model frame on the training rows: levels, dropped factors, medians."""
-    levels = level_lists(train, factors)
-    kept = [c for c in factors if len(levels[c]) != 1]
-    medians = {r["column_name"]: r["median"] for r in median_table(train, numeric).collect()}
-    return FrameSpec(levels, kept, medians, list(numeric))
+        spec = info.pop("spec")
+        spec["factors"] = {c: L.Factor(**f) for c, f in spec["factors"].items()}
+        return cls(PipelineModel.load(f"{path}/pipeline"), FrameSpec(**spec, levels_path=f"{path}/levels"), info)
 
 
 def model_frame(train: DataFrame, spec: FrameSpec) -> DataFrame:
-    """Learner input: ``user_id``, the label and the assembled predictor vector."""
-    prep = Pipeline(stages=spec.stages()).fit(train)
-    return prep.transform(train).select("user_id", LABEL, _LABEL, _FEATURES)
-
-
-def model_frame_columns(train: DataFrame, spec: FrameSpec) -> DataFrame:
-    """The model frame with readable columns instead of the assembled vector.
+    """Learner input with readable columns: ``user_id``, the label and every predictor.
 
     Numeric predictors appear median-filled under their own names, each with
-    a ``<name>_missing`` flag, and each coded factor as ``<name>_code``.
+    a ``<name>_missing`` flag, and each factor as ``<name>_rate``, the churn
+    rate of its level, beside its ``<name>_code``.
     """
-    out = Pipeline(stages=spec.stages()).fit(train).transform(train)
-    coded = [c for c in spec.kept_factors if spec.levels.get(c)]
+    coded = L.encode_factors(train, L.read_levels(train, spec.levels_path), spec.factors, spec.rated)
+    out = PipelineModel(stages=spec.stages()).transform(spec.chosen_rates(spec.with_rates(coded)))
     return out.select(
         "user_id",
         LABEL,
         *[F.col(_filled(c)).alias(c) for c in spec.numeric],
         *[F.col(_missing(c)).cast("int").alias(f"{c}_missing") for c in spec.numeric],
-        *[F.col(_idx(c)).cast("int").alias(f"{c}_code") for c in coded],
+        *[F.col(_rate(c)).alias(f"{c}_rate") for c in spec.rated],
+        *[f"{c}_code" for c in spec.rated],
     )
 
 
-def _classifier(spec: FrameSpec, settings: TreeSettings) -> DecisionTreeClassifier:
+def fitting_frame(train: DataFrame, spec: FrameSpec, folds: int) -> DataFrame:
+    """What all fits of one training share: fold, label, the numbers as a vector, and the factors' rates."""
+    numbers = [_filled(c) for c in spec.numeric] + [_missing(c) for c in spec.numeric]
+    fill, _ = spec.stages()
+    out = VectorAssembler(inputCols=numbers, outputCol=_NUMBERS).transform(fill.transform(spec.with_rates(train)))
+    return out.select(fold_of(F.col("user_id"), folds).alias(_FOLD), F.col(LABEL).cast("double").alias(_LABEL), _NUMBERS, *[f"_m_{c}_rates" for c in spec.rated])
+
+
+def _vectors(frame: DataFrame, spec: FrameSpec, without_fold: int | None = None) -> DataFrame:
+    """The fitting frame with its predictor vector, as ``FrameSpec.stages`` builds it."""
+    assembler = VectorAssembler(inputCols=[_NUMBERS, *[_rate(c) for c in spec.rated]], outputCol=_FEATURES)
+    return assembler.transform(spec.chosen_rates(frame, without_fold)).select(_FOLD, _LABEL, _FEATURES)
+
+
+def _classifier(settings: TreeSettings) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
         featuresCol=_FEATURES,
         labelCol=_LABEL,
@@ -439,7 +435,7 @@ def _classifier(spec: FrameSpec, settings: TreeSettings) -> DecisionTreeClassifi
         impurity="gini",
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_instances_per_node,
-        maxBins=max(settings.min_bins, spec.max_categories()),
+        maxBins=settings.max_bins,
         seed=settings.seed,
     )
 
@@ -448,32 +444,27 @@ def _classifier(spec: FrameSpec, settings: TreeSettings) -> DecisionTreeClassifi
 class GrownTree:
     """A fitted, unpruned tree with its pruning path on its training rows."""
 
-    prep: PipelineModel
+    spec: FrameSpec
     tree: object
     path: PruningPath
 
     def leaves(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` with the grown tree's leaf index."""
-        return self.tree.transform(self.prep.transform(df))
+        rows = self.spec.chosen_rates(self.spec.with_rates(df))
+        return self.tree.transform(PipelineModel(stages=self.spec.stages()).transform(rows))
 
 
-def _fit(spark: SparkSession, frame: DataFrame, spec: FrameSpec, settings: TreeSettings, scratch: str):
-    tree = _classifier(spec, settings).fit(frame)
+def _fit(spark: SparkSession, vectors: DataFrame, settings: TreeSettings, scratch: str):
+    tree = _classifier(settings).fit(vectors)
     return tree, read_tree_shape(spark, tree, scratch)
 
 
-def grow_tree(
-    spark: SparkSession, train: DataFrame, spec: FrameSpec, settings: TreeSettings, scratch: str, frame: DataFrame | None = None
-) -> GrownTree:
-    """Fits the unpruned tree and derives its weakest-link sequence.
-
-    ``frame`` is the model frame of ``train``, if the caller already has it.
-    """
-    prep = Pipeline(stages=spec.stages()).fit(train)
-    frame = prep.transform(train) if frame is None else frame
-    tree, shape = _fit(spark, frame, spec, settings, scratch)
-    counts = {k[0]: v for k, v in leaf_label_counts(tree.transform(frame)).items()}
-    return GrownTree(prep, tree, pruning_path(shape, counts))
+def grow_tree(spark: SparkSession, frame: DataFrame, spec: FrameSpec, settings: TreeSettings, scratch: str) -> GrownTree:
+    """Fits the unpruned tree on the fitting frame and derives its weakest-link sequence."""
+    vectors = _vectors(frame, spec)
+    tree, shape = _fit(spark, vectors, settings, scratch)
+    counts = {k[0]: v for k, v in leaf_label_counts(tree.transform(vectors)).items()}
+    return GrownTree(spec, tree, pruning_path(shape, counts))
 
 
 def cross_validate(
@@ -487,8 +478,8 @@ def cross_validate(
     """Held-out error of every cp of the full-data path, by k user-id folds.
 
     Each fold's tree is fitted on the other folds and pruned along its own
-    path; one pass over the model frame per fold counts rows by
-    ``(held out, leaf, label)``. Folds run side by side, as one small fit
+    path; one pass over the fitting frame per fold counts rows by
+    ``(held out, leaf, label)``. Factors' rates leave the fold out. Folds run side by side, as one small fit
     leaves most of a cluster idle. Returns one dict per distinct cp with
     ``cp, leaves, cv_error, cv_se, chosen`` (one-standard-error rule) and the
     ``subtree`` itself.
@@ -507,8 +498,9 @@ def cross_validate(
 
     def fold_errors(f: int) -> list[float]:
         held_out = F.col(_FOLD) == f
-        tree, shape = _fit(spark, frame.where(~held_out), spec, settings, f"{scratch}/fold-{f}")
-        both = leaf_label_counts(tree.transform(frame.withColumn("_m_held", held_out)), by=("_m_held",))
+        vectors = _vectors(frame, spec, without_fold=f)
+        tree, shape = _fit(spark, vectors.where(~held_out), settings, f"{scratch}/fold-{f}")
+        both = leaf_label_counts(tree.transform(vectors.withColumn("_m_held", held_out)), by=("_m_held",))
         fold_path = pruning_path(shape, {leaf: c for (held, leaf), c in both.items() if not held})
         counts = {leaf: c for (held, leaf), c in both.items() if held}
         total = sum(a + b for a, b in counts.values())
@@ -546,19 +538,19 @@ def train_churn_tree(
     train: DataFrame,
     scratch: str,
     settings: TreeSettings | None = None,
+    numeric=NUMERIC_PREDICTORS,
 ) -> TrainingResult:
     """Fits, cross-validates and prunes the churn tree on the training rows.
 
-    The model frame is built once. Its fold, label and predictor vector are
+    ``numeric`` names the numeric predictors. The fitting frame is built once,
     persisted (memory, spilling to disk) for the k + 1 fits and released
     afterwards.
     """
     settings = settings or TreeSettings()
-    spec = frame_spec(train)
-    frame = model_frame(train, spec).select(fold_of(F.col("user_id"), settings.folds).alias(_FOLD), _LABEL, _FEATURES)
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    spec = frame_spec(train, f"{scratch}/levels", numeric, folds=settings.folds)
+    frame = fitting_frame(train, spec, settings.folds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        grown = grow_tree(spark, train, spec, settings, f"{scratch}/tree", frame)
+        grown = grow_tree(spark, frame, spec, settings, f"{scratch}/tree")
         table = cross_validate(spark, frame, spec, grown.path, settings, f"{scratch}/cv")
         subtree = next(r["subtree"] for r in table if r["chosen"])
         model = prune(grown, spec, subtree, settings)
@@ -569,44 +561,27 @@ def train_churn_tree(
 
 def prune(grown: GrownTree, spec: FrameSpec, sub: Subtree, settings: TreeSettings) -> ChurnModel:
     """The pruned model: the grown tree's pipeline plus the leaf map of one of its subtrees."""
-    stages = list(grown.prep.stages) + [
-        grown.tree,
-        SQLTransformer(statement=pruning_statement(grown.path.leaf_map(sub))),
-    ]
+    stages = [*spec.stages(), grown.tree, SQLTransformer(statement=pruning_statement(grown.path.leaf_map(sub), grown.path.risks()))]
     info = {
         "cp": sub.cp,
         "leaves": sub.leaves,
         "gini_decrease": grown.path.kept_decrease(sub),
-        "kept_factors": spec.kept_factors,
-        "dropped_factors": [c for c in spec.levels if c not in spec.kept_factors],
-        "levels": spec.levels,
-        "medians": spec.medians,
-        "numeric": spec.numeric,
+        "dropped_factors": [c for c in spec.factors if c not in spec.kept_factors],
         "max_depth": settings.max_depth,
     }
-    return ChurnModel(PipelineModel(stages=stages), info)
-
-
-def _predictor_name(column: str) -> str:
-    """Readable name of an assembled model-frame column."""
-    name = column[len("_m_"):] if column.startswith("_m_") else column
-    for suffix, replacement in (("_filled", ""), ("_code", ""), ("_missing", "_missing")):
-        if name.endswith(suffix):
-            return name[: -len(suffix)] + replacement
-    return name
+    return ChurnModel(PipelineModel(stages=stages), spec, info)
 
 
 def feature_importance(model: ChurnModel) -> list[tuple[str, float]]:
-    """Share of the pruned tree's Gini decrease owed to each model-frame column.
+    """Share of the pruned tree's Gini decrease owed to each predictor.
 
     Numeric predictors and their missing flags are listed separately
-    (``recency`` and ``recency_missing``); coded factors under their own
-    name. Shares add up to 1; they are all 0 if the tree is a single leaf.
+    (``recency`` and ``recency_missing``). Shares add up to 1; they are all 0
+    if the tree is a single leaf.
     """
-    assembler = next(s for s in model.pipeline.stages if isinstance(s, VectorAssembler))
     kept = model.info["gini_decrease"]
     total = sum(kept.values()) or 1.0
-    return [(_predictor_name(c), kept.get(str(i), 0.0) / total) for i, c in enumerate(assembler.getInputCols())]
+    return [(name, kept.get(str(i), 0.0) / total) for i, name in enumerate(model.spec.predictors())]
 
 
 def path_table(path: PruningPath) -> list[tuple[int, int, float]]:

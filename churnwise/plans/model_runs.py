@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from churnwise import schemas
 from churnwise.operators import features as feat
+from churnwise.operators import levels as L
 from churnwise.operators import model as M
 from churnwise.operators import reporting
 from churnwise.plans import jobs, modeling
@@ -55,19 +56,26 @@ def drop_constant_factors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def encode_factors(spark: SparkSession, tables: str) -> DataFrame:
-    """Scoring rows' factor codes under the training table's level lists."""
+    """Scoring rows' factor codes under the training table's levels."""
     root = new_run_folder(spark, "encode-factors")
-    levels = M.level_lists(_training_rows(spark, tables, root))
-    coded = M.encode_factors(_features(spark, tables, period=PERIOD, threshold=THRESHOLD), levels)
-    return coded.select("user_id", *[f"{c}_code" for c in schemas.CATEGORICAL_COLUMNS])
+    cols = schemas.CATEGORICAL_COLUMNS
+    factors = L.store_levels(_training_rows(spark, tables, root), f"{root}/levels", cols, M.LABEL, F.lit(0), 0)
+    feats = _features(spark, tables, period=PERIOD, threshold=THRESHOLD)
+    coded = L.encode_factors(feats, L.read_levels(feats, f"{root}/levels"), factors, cols)
+    return coded.select("user_id", *[f"{c}_code" for c in cols])
 
 
 def model_frame(spark: SparkSession, tables: str) -> DataFrame:
-    """Learner input: filled numeric predictors, missing flags and factor codes."""
+    """Learner input: filled numeric predictors, missing flags, and factors' churn rates and codes."""
     root = new_run_folder(spark, "model-frame")
     train = _training_rows(spark, tables, root)
-    spec = M.frame_spec(train)
-    return M.model_frame_columns(train, spec)
+    return M.model_frame(train, M.frame_spec(train, f"{root}/levels"))
+
+
+def _grown(spark: SparkSession, train: DataFrame, root: str) -> M.GrownTree:
+    settings = M.TreeSettings()
+    spec = M.frame_spec(train, f"{root}/levels", folds=settings.folds)
+    return M.grow_tree(spark, M.fitting_frame(train, spec, settings.folds), spec, settings, f"{root}/tree")
 
 
 def approx_feature_medians(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,9 +92,7 @@ def fit_tree(spark: SparkSession, tables: str) -> DataFrame:
     """The unpruned tree's leaf and class for every training row."""
     root = new_run_folder(spark, "fit-tree")
     train = _training_rows(spark, tables, root)
-    spec = M.frame_spec(train)
-    grown = M.grow_tree(spark, train, spec, M.TreeSettings(), f"{root}/tree")
-    return grown.leaves(train).select(
+    return _grown(spark, train, root).leaves(train).select(
         "user_id",
         "churn",
         F.col("_m_leaf").cast("int").alias("leaf"),
@@ -97,10 +103,8 @@ def fit_tree(spark: SparkSession, tables: str) -> DataFrame:
 def cost_complexity_path(spark: SparkSession, tables: str) -> DataFrame:
     """The weakest-link subtrees of the grown tree: leaves, training errors, cp."""
     root = new_run_folder(spark, "ccp")
-    train = _training_rows(spark, tables, root)
-    grown = M.grow_tree(spark, train, M.frame_spec(train), M.TreeSettings(), f"{root}/tree")
-    schema = "leaves int, training_errors bigint, cp double"
-    return spark.createDataFrame(M.path_table(grown.path), schema)
+    grown = _grown(spark, _training_rows(spark, tables, root), root)
+    return spark.createDataFrame(M.path_table(grown.path), "leaves int, training_errors bigint, cp double")
 
 
 def select_complexity(spark: SparkSession, tables: str) -> DataFrame:
@@ -175,7 +179,7 @@ def save_and_load_model(spark: SparkSession, tables: str) -> DataFrame:
     fresh = spark.newSession()
     loaded = M.ChurnModel.load(fresh, f"{root}/model")
     feats = _features(spark, tables, period=PERIOD, threshold=THRESHOLD)
-    before = result.model.transform(feats).drop("pruned_leaf").withColumnRenamed("pred", "pred_before")
+    before = result.model.transform(feats).drop("pruned_leaf", "risk").withColumnRenamed("pred", "pred_before")
     return loaded.transform(before).select("user_id", "pred", "pred_before")
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise import schemas
+from churnwise.operators import levels as L
 from churnwise.operators import model as M
 
 
@@ -113,16 +114,44 @@ def test_nulls_and_unseen_levels_lose_no_rows(spark, trained):
     assert scored.where(F.col("pred").isNull()).count() == 0
 
 
-def test_factor_codes_follow_code_point_order(spark):
+def test_factor_codes_follow_code_point_order(spark, tmp_path):
     # Made-up levels, including a non-ASCII one.
     rows = [("a", "é"), ("b", "Z"), ("c", "a"), ("d", None)]
     df = spark.createDataFrame(rows, "user_id string, age string")
-    levels = M.level_lists(df, ("age",))
-    assert levels["age"] == ["Z", "a", "é"]
-    coded = {r["user_id"]: r["age_code"] for r in M.encode_factors(df, levels, ("age",)).collect()}
+    factors = L.store_levels(df.withColumn("churn", F.lit(1)), str(tmp_path / "levels"), ("age",), "churn", F.lit(0), 0)
+    levels = L.read_levels(df, str(tmp_path / "levels"))
+    assert [r.level for r in levels.orderBy("code").collect()] == ["Z", "a", "é"] and factors["age"].levels == 3
+    coded = {r["user_id"]: r["age_code"] for r in L.encode_factors(df, levels, factors, ("age",)).collect()}
     assert coded == {"a": 2, "b": 0, "c": 1, "d": 3}
 
 
+def test_levels_keep_their_order_and_rates_over_many_tasks(spark, tmp_path):
+    # Made-up rows: level i has i % 40 + 1 rows, of which the first i % 7 churned; every fifth row is in fold 0.
+    rows = [(f"L{i}", None if i % 100 == 99 else "b", int(k < i % 7), k % 5) for i in range(3000) for k in range(i % 40 + 1)]
+    df = spark.createDataFrame(rows, "age string, address string, churn int, fold int").repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        factors = L.store_levels(df, str(tmp_path / "levels"), ("age", "address"), "churn", F.col("fold"), 5)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    table = {(r.column_name, r.level): r for r in L.read_levels(df, str(tmp_path / "levels")).collect()}
+    names = sorted(r[0] for r in {(row[0],) for row in rows})
+    assert [table["age", n].code for n in names] == list(range(3000)) and table["address", "b"].code == 0
+    assert {c: f.levels for c, f in factors.items()} == {"age": 3000, "address": 1}
+
+    def rate(chosen):
+        chosen = list(chosen)
+        return sum(r[2] for r in chosen) / len(chosen)
+
+    own = {n: [r for r in rows if r[0] == n] for n in ("L39", "L18", "L25")}
+    assert table["age", "L18"].rates[0] is None  # 19 rows
+    assert table["age", "L39"].rates[0] == rate(own["L39"]) and table["age", "L39"].rates[1] == rate(r for r in own["L39"] if r[3] != 0)
+    assert table["age", "L25"].rates[1] == rate(r for r in own["L25"] if r[3] != 0) and len(own["L25"]) == 26
+    rare = [r for r in rows if int(r[0][1:]) % 40 + 1 < L.LEAST_ROWS]
+    assert factors["age"].other_rates[0] == pytest.approx(rate(rare))
+    assert factors["address"].other_rates[0] == pytest.approx(rate(r for r in rows if r[1] is None))
+
+
 def test_pruning_path_on_a_hand_built_tree():
     # root 0 -> (1, 4); 1 -> (2, 3); leaves 2, 3, 4 numbered 0, 1, 2.
     shape = M.TreeShape(left={0: 1, 1: 2, 2: -1, 3: -1, 4: -1}, right={0: 4, 1: 3, 2: -1, 3: -1, 4: -1})
@@ -164,5 +193,15 @@ def test_many_factor_levels_and_nan_train_and_score(spark, tmp_path):
     many = _planted(spark, 12000, 3).withColumn("address", F.concat(F.lit("r"), F.pmod(F.xxhash64("user_id"), F.lit(5000)).cast("string")))
     many = many.withColumn("total_value", F.when(F.col("recency") == 7, float("nan")).otherwise(F.col("total_value")))
     result = M.train_churn_tree(spark, many, str(tmp_path), M.TreeSettings(folds=2, max_depth=3))
-    assert len(result.spec.levels["address"]) > 4000
+    assert result.spec.factors["address"].levels > 4000
     assert result.model.transform(many).where("pred IS NOT NULL").count() == 12000
+
+
+@pytest.mark.parametrize("rows", [300, 5000])
+def test_a_factor_with_one_level_for_each_row_trains_and_hides_no_rule(spark, tmp_path, rows):
+    own = _planted(spark, rows, 5).withColumn("address", F.col("user_id"))
+    result = M.train_churn_tree(spark, own, str(tmp_path), M.TreeSettings(folds=3, max_depth=4))
+    assert result.spec.factors["address"].levels == rows
+    test = result.model.transform(_planted(spark, 2000, 6))
+    assert test.select(F.avg((F.col("pred") == F.col("churn")).cast("double"))).first()[0] >= 0.85
+    assert test.where("risk IS NULL OR risk NOT BETWEEN 0 AND 1 OR (risk > 0.5) <> (pred = 1)").count() == 0
