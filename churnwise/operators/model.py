@@ -52,6 +52,7 @@ _NUMBERS = "_m_numbers"
 _LABEL = "_m_label"
 _LEAF = "_m_leaf"
 _FOLD = "_m_fold"
+_CLASSES = {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}}  # so that rows of one class alone can be learned, too
 
 
 def _rate(c: str) -> str:
@@ -415,7 +416,7 @@ def fitting_frame(train: DataFrame, spec: FrameSpec, folds: int) -> DataFrame:
     numbers = [_filled(c) for c in spec.numeric] + [_missing(c) for c in spec.numeric]
     fill, _ = spec.stages()
     out = VectorAssembler(inputCols=numbers, outputCol=_NUMBERS).transform(fill.transform(spec.with_rates(train)))
-    return out.select(fold_of(F.col("user_id"), folds).alias(_FOLD), F.col(LABEL).cast("double").alias(_LABEL), _NUMBERS, *[f"_m_{c}_rates" for c in spec.rated])
+    return out.select(fold_of(F.col("user_id"), folds).alias(_FOLD), F.col(LABEL).cast("double").alias(_LABEL, metadata=_CLASSES), _NUMBERS, *[f"_m_{c}_rates" for c in spec.rated])
 
 
 def _vectors(frame: DataFrame, spec: FrameSpec, without_fold: int | None = None) -> DataFrame:

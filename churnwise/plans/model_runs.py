@@ -16,7 +16,7 @@ from churnwise.operators import features as feat
 from churnwise.operators import levels as L
 from churnwise.operators import model as M
 from churnwise.operators import reporting
-from churnwise.plans import jobs, modeling
+from churnwise.plans import forecasting, jobs, modeling
 from churnwise.plans.runs import FRACTION, PERIOD, SEED, THRESHOLD, _features, _lines
 from churnwise.session import new_run_folder
 from churnwise.sources.raw import ChurnTables
@@ -220,3 +220,26 @@ def churn_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
     root = new_run_folder(spark, "end-to-end")
     codes = {"age_bands": t.age_bands(), "region_codes": t.region_codes()}
     return modeling.run_end_to_end(spark, t.activity_lines(), t.user_profiles(), root, code_lists=codes)
+
+
+def _forecasts(spark: SparkSession, tables: str, root: str) -> DataFrame:
+    return forecasting.forecast_churn(spark, _lines(spark, tables), ChurnTables(spark, tables).user_profiles(), root, PERIOD)
+
+
+def forecast_churn(spark: SparkSession, tables: str) -> DataFrame:
+    """Who is expected to stop buying in the 21 days after the latest purchase."""
+    found = _forecasts(spark, tables, new_run_folder(spark, "forecast"))
+    return found.select("user_id", "as_of", "recency", "history_rows", "total_quantity", "total_value", "pred")
+
+
+def backtest_churn_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """How well forecasts made at six earlier dates, 21 days apart, matched what customers then did."""
+    root = new_run_folder(spark, "backtest")
+    return forecasting.backtest(spark, _lines(spark, tables), ChurnTables(spark, tables).user_profiles(), root, period=PERIOD)
+
+
+def plan_retention_campaign(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers to contact first, by churn risk times purchase value."""
+    root = new_run_folder(spark, "campaign")
+    planned = forecasting.plan_campaign(_forecasts(spark, tables, root), f"{root}/ranked")
+    return planned.select("user_id", "as_of", "risk", "total_value", "expected_loss", "rank")

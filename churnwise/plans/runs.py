@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnwise import schemas
 from churnwise.functions.time import parse_transaction_time as parse
 from churnwise.operators import features as feat
-from churnwise.operators import ingest, quality, reporting
+from churnwise.operators import ingest, quality, reporting, retention
 from churnwise.plans import jobs
 from churnwise.session import new_run_folder
 from churnwise.sources import catalog
@@ -333,3 +333,13 @@ def churn_by_registration_month(spark: SparkSession, tables: str) -> DataFrame:
     """Churn by month of registration (the day before the first purchase)."""
     feats = _features(spark, tables, period=PERIOD, threshold=THRESHOLD, extra=("first_time",))
     return reporting.churn_by_registration_month(feats)
+
+
+def customer_retention_by_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers who were new, stayed, came back or were lost in each 21-day period."""
+    return retention.retention_by_period(_lines(spark, tables), PERIOD)
+
+
+def return_after_silence(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely silent customers are to buy again, by days of silence."""
+    return retention.return_after_silence(_lines(spark, tables))

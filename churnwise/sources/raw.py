@@ -22,9 +22,8 @@ def _read(spark: SparkSession, path: str, schema, fmt: str, null_value: str, lin
         return reader.parquet(path)
     if fmt == "csv":
         # A header line is skipped; bad numbers become NULL and the row stays.
-        return reader.options(
-            header=True, nullValue=null_value, mode="PERMISSIVE", multiLine=line_breaks, lineSep="\n", **TEXT_OPTIONS
-        ).csv(path)
+        # The line end is left to Spark, which takes that of any system.
+        return reader.options(header=True, nullValue=null_value, mode="PERMISSIVE", multiLine=line_breaks, **TEXT_OPTIONS).csv(path)
     raise ValueError(f"unsupported raw format: {fmt}")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import features as feat
@@ -55,3 +56,22 @@ def test_csv_delivery_reads_every_row_and_gives_golden_features(spark, tmp_path)
     feats = feat.churn_features(ingest.with_parsed_time(lines), users)
     got = {r["user_id"]: (r["history_rows"], r["overall_rows"], r["churn"]) for r in feats.collect()}
     assert got == {u: (v[0], v[1], v[12]) for u, v in EXPECTED.items()}
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_line_ends_of_any_system_give_equal_rows(spark, tmp_path, line_breaks):
+    for name, end in (("unix", "\n"), ("windows", "\r\n")):
+        (tmp_path / name).write_bytes(USERS_CSV.replace("\n", end).encode())
+    unix, windows = (R.read_user_profiles(spark, str(tmp_path / n), "csv", line_breaks=line_breaks).collect() for n in ("unix", "windows"))
+    assert unix == windows and len(unix) == 8 and {r.user_type for r in unix} == {"retail"}
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    header, *rows = USERS_CSV.splitlines(keepends=True)
+    (tmp_path / "large.csv").write_text(header + "".join(rows) * 60_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        users = R.read_user_profiles(spark, str(tmp_path / "large.csv"), "csv")
+        assert users.select(F.spark_partition_id()).distinct().count() > 1 and users.count() == 480_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
