@@ -12,6 +12,7 @@ from churnwise.llm.mixing import mix_sources
 from churnwise.llm.near_duplicates import near_duplicates
 from churnwise.llm.personal_data import find_personal_data, train_tagger
 from churnwise.llm.quality import fit_resampler, sampling
+from churnwise.llm.runs import find_runs
 from churnwise.llm.secrets import find_secrets
 from churnwise.llm.tables import read_table
 from churnwise.llm.top_k import top_k
@@ -83,3 +84,17 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document; one tenth of them is held out from training."""
     scored = score_texts(read_table(spark, folder, "documents"), learn_from=fold(10) != 0)
     return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document: their number, the strongest one, and digests of all of them and of what is left."""
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    # The largest length / period; of equal ones the first. Cross products compare exactly.
+    best = F.reduce(F.slice("runs", 2, F.size("runs")), F.get("runs", F.lit(0)), lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a))
+    found = find_runs(docs).select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), F.when(F.size("runs") > 0, best).alias("best"), listed.alias("listed"), "collapsed")
+    return found.select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.floor(F.col("best.length") * 1000 / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("listed", lambda r: F.concat(r, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

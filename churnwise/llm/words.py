@@ -77,21 +77,35 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
+class Places(NamedTuple):
+    """Where words lie in some neighbouring rows' texts, and their hashes."""
+
+    begin: np.ndarray  # byte offsets into the joined texts
+    end: np.ndarray
+    hashes: np.ndarray  # uint64
+
+
+def word_places(data: np.ndarray, starts: np.ndarray, letters: np.ndarray = LOWER) -> Places:
+    """Find and hash all words of joined texts; ``letters`` says which byte each byte counts as."""
+    gap = np.ones(len(data) + 1, dtype=bool)
+    gap[:-1] = GAP[data]
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[starts] = True  # a text's first byte begins a word even if the text before ends in one
+    begins = ~gap[:-1]
+    begins[1:] &= gap[:-2] | edge[1:-1]
+    ends = ~gap[:-1] & (gap[1:] | edge[1:])
+    begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    up, down = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((letters[data].astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
+    return Places(begin, end, mixed((sums[end] - sums[begin]) * down[begin]))
+
+
 def word_chunks(column: pa.Array, chunk_bytes: int = 1 << 20) -> Iterator[Words]:
     """Word hashes of a string column, a chunk of rows at a time."""
     for first, data, starts in text_chunks(column, chunk_bytes):
-        gap = np.ones(len(data) + 1, dtype=bool)
-        gap[:-1] = GAP[data]
-        edge = np.zeros(len(data) + 1, dtype=bool)
-        edge[starts] = True  # a text's first byte begins a word even if the text before ends in one
-        begins = ~gap[:-1]
-        begins[1:] &= gap[:-2] | edge[1:-1]
-        ends = ~gap[:-1] & (gap[1:] | edge[1:])
-        begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        up, down = powers(len(data) + 1)
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-        yield Words(first, mixed((sums[end] - sums[begin]) * down[begin]), np.searchsorted(begin, starts))
+        begin, _, hashes = word_places(data, starts)
+        yield Words(first, hashes, np.searchsorted(begin, starts))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
