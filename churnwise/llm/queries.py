@@ -14,6 +14,7 @@ from churnwise.llm.personal_data import find_personal_data, train_tagger
 from churnwise.llm.quality import fit_resampler, sampling
 from churnwise.llm.runs import find_runs
 from churnwise.llm.secrets import find_secrets
+from churnwise.llm.set_join import similar_sets
 from churnwise.llm.tables import read_table
 from churnwise.llm.top_k import top_k
 from churnwise.llm.url_filter import UrlRule, judge_urls
@@ -98,3 +99,8 @@ def repeated_phrases(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("listed", lambda r: F.concat(r, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share 85% of their four-word shingles, by exact set similarity."""
+    return similar_sets(read_table(spark, folder, "documents"), shingle_words=4, percent=85)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -61,3 +65,34 @@ def with_ids(ids: pa.Array, rows: list[tuple], columns: dict[str, pa.DataType])
     """A batch of ``rows`` with the column ``doc_id`` before them."""
     found = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(columns.values())]
     return pa.RecordBatch.from_arrays([ids, *found], names=["doc_id", *columns])
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], apart: list[str], keys: list[str]) -> Iterator[pa.Table]:
+    """Cut sorted rows into tables that hold groups of equal ``keys`` in full and one value of ``apart`` each."""
+
+    def changes(table: pa.Table, names: list[str]) -> np.ndarray:
+        new = np.zeros(max(table.num_rows - 1, 0), dtype=bool)
+        for name in names:
+            values = table.column(name).combine_chunks()
+            new |= np.asarray(pc.not_equal(values[1:], values[:-1]))
+        return np.flatnonzero(new) + 1
+
+    held: list[pa.RecordBatch] = []
+
+    def cut(table: pa.Table) -> Iterator[pa.Table]:
+        edges = [0, *changes(table, apart).tolist(), table.num_rows]
+        for lo, hi in zip(edges[:-1], edges[1:], strict=True):
+            if hi > lo:
+                yield table.slice(lo, hi - lo)
+
+    for batch in batches:
+        own = changes(pa.Table.from_batches([batch]), keys)
+        if held and batch.num_rows and all(held[-1].column(k)[-1] == batch.column(k)[0] for k in keys) and not len(own):
+            held.append(batch)  # one group goes on
+            continue
+        last = int(own[-1]) if len(own) else 0
+        if held or last:
+            yield from cut(pa.Table.from_batches([*held, batch.slice(0, last)]))
+        held = [batch.slice(last)] if batch.num_rows > last else []
+    if held:
+        yield from cut(pa.Table.from_batches(held))
