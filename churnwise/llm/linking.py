@@ -23,8 +23,8 @@ CELL = 1 << 19  # shingles of the documents that one cell compares with each oth
 STARS = 2  # how often one member is compared with all others
 LINK = "a bigint, b bigint"
 
-#: Of two documents' facts (one against many): which pairs may be similar. See ``near_duplicates``.
-Filter = Callable[[np.ndarray, np.ndarray], np.ndarray]
+#: Takes the registers of a cell's documents; gives a function of some of them and one more that says which may be similar to it.
+Filter = Callable[[np.ndarray], Callable[[np.ndarray, int], np.ndarray]]
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -74,15 +74,15 @@ def cell_links(groups: DataFrame, sets: DataFrame, percent: int, likely: Filter
             sizes = np.array([len(s) for s in shingles])
             part = np.asarray(cell.column("part"))
             across = cell.column("i")[0] != cell.column("j")[0]
-            facts = np.stack([np.frombuffer(x, "<u2") for x in cell.column("registers").to_pylist()]) if likely else None
+            may_link = likely(np.stack([np.frombuffer(x, "<u2") for x in cell.column("registers").to_pylist()])) if likely else None
             found = []
             for k in range(1, len(docs)):
                 open_pairs = (roots[:k] != roots[k]) & (np.minimum(sizes[:k], sizes[k]) * 100 >= np.maximum(sizes[:k], sizes[k]) * percent)
                 if across:
                     open_pairs &= part[:k] != part[k]
                 others = np.flatnonzero(open_pairs)
-                if likely and len(others):
-                    others = others[likely(facts, np.append(others, k))]
+                if may_link and len(others):
+                    others = others[may_link(others, k)]
                 for o in others.tolist():
                     if roots[o] != roots[k] and similar(shingles[o], shingles[k], percent):
                         found.append((docs[o], docs[k]))
@@ -107,8 +107,8 @@ def apart(groups: DataFrame) -> DataFrame:
 def linked(groups: DataFrame, sets: DataFrame, percent: int, likely: Filter | None = None) -> DataFrame | None:
     """Components of the links between documents that share a group: node, root; None without links.
 
-    ``groups`` has key, doc_id and n_shingles; ``sets`` has doc_id, registers
-    and shingles. Every pair that shares a group and is similar ends up in
+    ``groups`` has key, doc_id and n_shingles; ``sets`` has doc_id, shingles
+    and, if ``likely`` reads them, registers. Every pair that shares a group and is similar ends up in
     one component, as it is either compared or joined through others.
     """
     popular = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("popular"))

@@ -14,10 +14,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.components import components, relabelled
+from churnwise.llm.components import relabelled
+from churnwise.llm.linking import Filter, linked
 from churnwise.llm.tables import stored
 from churnwise.llm.words import mixed, shingles, word_chunks
 
@@ -28,7 +29,6 @@ SEEDS = mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64))
 #: How far below the threshold an estimate may lie before a pair is given up:
 #: over five standard deviations of the share of equal registers.
 SLACK = 0.2
-BLOCK = 4096  # shingles of the documents that are compared at once
 
 
 def packed(values: np.ndarray) -> np.ndarray:
@@ -103,89 +103,31 @@ def estimated_similarity(registers: np.ndarray, others: np.ndarray) -> np.ndarra
     return ((others == registers).mean(axis=1) - accident) / (1 - accident)
 
 
-def common_shingles(a: np.ndarray, b: np.ndarray) -> int:
-    """Exact size of the intersection of two full sets."""
-    at = np.minimum(np.searchsorted(a, b), len(a) - 1)
-    return int((a[at] == b).sum())
+def likely_links(percent: int) -> Filter:
+    """Which documents of a group may be similar, by their registers."""
 
+    def prepare(registers: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+        bands = registers.reshape(-1, BANDS, ROWS)
+        home = (bands == bands[0]).all(axis=(0, 2)).argmax()  # the band that made this group
 
-def first_links(percent: int) -> Callable[..., Column]:
-    """A function of two blocks of documents: a link from each one in the first to any in the second."""
+        def among(others: np.ndarray, one: int) -> np.ndarray:
+            # A pair that shares several bands is compared in the group of the first one only.
+            first = (bands[others] == bands[one]).all(axis=2).argmax(axis=1)
+            return (first == home) & (estimated_similarity(registers[one], registers[others]) >= percent / 100 - SLACK)
 
-    @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
-    def compare(askers: pa.Array, members: pa.Array) -> pa.Array:
-        found = []
-        for own, others in zip(askers, members, strict=True):
-            own, others = own.as_py(), others.as_py()
-            registers = np.frombuffer(b"".join(x["registers"] for x in others), "<u2").reshape(-1, REGISTERS)
-            sets = [np.frombuffer(x["shingles"], np.uint64) for x in others]
-            sizes = np.array([len(x) for x in sets])
-            links = []
-            for asker in own:
-                mine = np.frombuffer(asker["shingles"], np.uint64)
-                alike = estimated_similarity(np.frombuffer(asker["registers"], "<u2"), registers)
-                fits = np.minimum(sizes, len(mine)) * 100 >= np.maximum(sizes, len(mine)) * percent
-                likely = np.flatnonzero(fits & (alike >= percent / 100 - SLACK))
-                for i in likely[np.argsort(-alike[likely])]:
-                    both = common_shingles(sets[i], mine)
-                    if both * 100 >= (len(mine) + sizes[i] - both) * percent:
-                        links.append({"a": asker["doc_id"], "b": others[i]["doc_id"]})
-                        break
-            found.append(links)
-        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+        return among
 
-    return compare
-
-
-def in_blocks(docs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-    """Gather each target's documents into blocks of about BLOCK shingles; a larger set is a block of its own."""
-    parts = docs.groupBy("target").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("parts"))
-    dealt = docs.join(parts, "target").select("target", "doc_id", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
-    return dealt.join(sets, "doc_id").groupBy("target", "part").agg(F.collect_list(F.struct("doc_id", "registers", "shingles")).alias(name)).drop("part")
+    return prepare
 
 
 def linked_documents(docs: DataFrame, unique: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """Components of the similarity links between documents with different sets: node, root.
-
-    Documents that share a band form a group; each is a component of its own
-    at first. In each pass some components of each group lead: the largest
-    one, then up to 8, 64 and so on. Of a leader and another component, the
-    members of the smaller one look for a link into the larger one, which
-    joins both. Leaders then leave the group. A group is done when one
-    component is left or all have led, so no candidate goes unseen, and
-    members that are already linked are never compared.
-    """
+    """Components of the similarity links between documents with different sets: node, root."""
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.expr("registers").substr(i * (2 * ROWS) + 1, F.lit(2 * ROWS))))
-    dealt = stored(unique.select("doc_id", "n_shingles", F.explode(bands).alias("band")), "near-bands")
-    shared = dealt.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    groups = stored(dealt.join(shared, "band").withColumn("root", F.col("doc_id")), "near-groups")
-    if groups.isEmpty():
-        return None
-    members = stored(groups.select("doc_id", "n_shingles").distinct(), "near-members")
-    sets = stored(full_sets(docs.join(members, "doc_id", "left_semi"), size), "near-sets")
-    links, roots, leaders_at_most = None, None, 1
-    while True:
-        rank = F.struct(F.count(F.lit(1)).alias("n"), (-F.col("root")).alias("order"), F.col("root").alias("root"))
-        ranked = groups.groupBy("band", "root").agg(rank.alias("rank")).select("band", "rank")
-        slot = F.pmod(F.xxhash64("rank.root", F.lit(leaders_at_most)), F.lit(leaders_at_most))
-        leaders = stored(ranked.groupBy("band", slot.alias("slot")).agg(F.max("rank").alias("lead")).select("band", "lead"), "near-leaders")
-        met = leaders.join(ranked, "band").where("lead.root <> rank.root")
-        met = met.select("band", F.least("lead", "rank")["root"].alias("root"), F.greatest("lead", "rank")["root"].alias("target"))
-        askers = stored(met.join(groups, ["band", "root"]).select("target", "doc_id", "n_shingles").distinct(), "near-askers")
-        asked = members.withColumn("target", F.col("doc_id"))
-        asked = (asked if roots is None else relabelled(asked, ["target"], roots)).join(askers.select("target").distinct(), "target", "left_semi")
-        blocks = in_blocks(askers, sets, "askers").join(in_blocks(asked, sets, "members"), "target")
-        new = stored(blocks.select(F.inline(first_links(percent)("askers", "members"))), "near-links")
-        if not new.isEmpty():
-            links = new if links is None else links.unionAll(new)
-            roots = components(links)
-        left = groups.join(leaders.select("band", F.col("lead.root").alias("root")), ["band", "root"], "left_anti")
-        left = left if roots is None else relabelled(left, ["root"], roots)
-        mixed_bands = left.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("band")
-        groups = stored(left.join(mixed_bands, "band"), "near-groups")
-        if groups.isEmpty():
-            return roots
-        leaders_at_most *= 8
+    dealt = stored(unique.select("doc_id", "n_shingles", F.explode(bands).alias("key")), "near-bands")
+    shared = dealt.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    groups = stored(dealt.join(shared, "key"), "near-groups")
+    sets = stored(full_sets(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), size), "near-sets")
+    return linked(groups, sets, percent, likely_links(percent))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
