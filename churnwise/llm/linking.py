@@ -104,17 +104,24 @@ def apart(groups: DataFrame) -> DataFrame:
     return groups.join(mixed, "key")
 
 
-def linked(groups: DataFrame, sets: DataFrame, percent: int, likely: Filter | None = None) -> DataFrame | None:
+def linked(
+    groups: DataFrame, sets: DataFrame, percent: int, likely: Filter | None = None, known: DataFrame | None = None, stars_only: bool = False
+) -> DataFrame | None:
     """Components of the links between documents that share a group: node, root; None without links.
 
     ``groups`` has key, doc_id and n_shingles; ``sets`` has doc_id, shingles
     and, if ``likely`` reads them, registers. Every pair that shares a group and is similar ends up in
-    one component, as it is either compared or joined through others.
+    one component, as it is either compared or joined through others. With
+    ``stars_only``, only comparisons with centers are made: a quick first
+    round, whose components a later one takes as ``known``.
     """
     popular = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("popular"))
-    groups = stored(groups.join(popular, "doc_id").withColumn("root", F.col("doc_id")), "link-groups")
-    links, roots = None, None
-    for star in range(STARS + 1):
+    groups = groups.join(popular, "doc_id").withColumn("root", F.col("doc_id"))
+    links, roots = None, known
+    if known is not None:
+        links, groups = known.select(F.col("node").alias("a"), F.col("root").alias("b")), relabelled(groups, ["root"], known)
+    groups = stored(groups, "link-groups")
+    for star in range(STARS if stars_only else STARS + 1):
         if groups.isEmpty():
             break
         if star < STARS:

@@ -26,6 +26,7 @@ BAND = 1.2  # each size band ends at this many times its start
 SPARE = 1.25  # segments for each one that must be indexed
 FEW = 3  # with no more differing shingles than this, segments are indexed with one left out
 COUNTERS = 1 << 18
+FIRST = 16  # one key in so many joins most copies before the others are looked at
 
 
 def band_edges(largest: int) -> np.ndarray:
@@ -79,8 +80,8 @@ def segment_keys(found: np.ndarray, band: int, most: int, percent: int, costs: n
     return keys[np.lexsort([keys, cost])[: differ + 1]]
 
 
-def keyed_sets(docs: DataFrame, size: int, percent: int, costs: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles and each key that the document's set is indexed under."""
+def keyed_sets(docs: DataFrame, size: int, percent: int, costs: np.ndarray, one_in: int = 1) -> DataFrame:
+    """doc_id, root, n_shingles and each key that the document's set is indexed under, or one in so many of all keys."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = band_edges(1 << 10)
@@ -94,17 +95,25 @@ def keyed_sets(docs: DataFrame, size: int, percent: int, costs: np.ndarray) -> D
                     # A partner may be smaller; each pair uses the layout of its smaller set.
                     low, high = np.searchsorted(edges, [-(-n * percent // 100), n], side="right") - 1
                     own = [segment_keys(found, b, int(edges[b + 1]) - 1, percent, costs) for b in range(int(low), int(high) + 1)]
-                own = np.concatenate(own) if own else found
+                own = np.unique(np.concatenate(own)) if own else found
+                own = own[own % np.uint64(one_in) == 0]
                 keys.append(own)
                 counts.append(len(own))
                 sizes.append(n)
-            ids = np.repeat(np.asarray(batch.column("doc_id")), counts)
+            ids = [np.repeat(np.asarray(x), counts).astype(np.int64) for x in (batch.column("doc_id"), batch.column("root"), sizes)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(np.repeat(sizes, counts).astype(np.int64)), pa.array(np.concatenate(keys or [np.zeros(0, np.uint64)]).view(np.int64))],
-                names=["doc_id", "n_shingles", "key"],
+                [*map(pa.array, ids), pa.array(np.concatenate(keys or [np.zeros(0, np.uint64)]).view(np.int64))],
+                names=["doc_id", "root", "n_shingles", "key"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, n_shingles bigint, key bigint")
+    return docs.select("doc_id", "root", "text").mapInArrow(read, "doc_id bigint, root bigint, n_shingles bigint, key bigint")
+
+
+def groups_apart(docs: DataFrame, size: int, percent: int, costs: np.ndarray, one_in: int = 1) -> DataFrame:
+    """Documents that share a key with one of another root: key, doc_id, n_shingles."""
+    keyed = stored(keyed_sets(docs, size, percent, costs, one_in), "join-keys")
+    apart = keyed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
+    return stored(keyed.drop("root").join(apart, "key"), "join-groups")
 
 
 def digests(docs: DataFrame, size: int) -> DataFrame:
@@ -145,14 +154,15 @@ def similar_sets(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     known = stored(digests(docs, shingle_words), "join-digests")
     same = ["n_shingles", "low", "high"]
     first = stored(known.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("component_id")), "join-first")
-    one_each = docs.join(first.select(F.col("component_id").alias("doc_id")), "doc_id", "left_semi")
-    keyed = stored(keyed_sets(one_each, shingle_words, percent, shingle_costs(docs, shingle_words)), "join-keys")
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least <> most").select("key")
-    groups = stored(keyed.join(shared, "key").distinct(), "join-groups")
+    one_each = docs.join(first.select(F.col("component_id").alias("doc_id")), "doc_id", "left_semi").withColumn("root", F.col("doc_id"))
+    costs, roots = shingle_costs(docs, shingle_words), None
+    for one_in in (FIRST, 1):
+        rows = one_each if roots is None else relabelled(one_each, ["root"], roots)
+        groups = groups_apart(rows, shingle_words, percent, costs, one_in)
+        if not groups.isEmpty():
+            sets = stored(plain_sets(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words), "join-sets")
+            roots = linked(groups, sets, percent, known=roots, stars_only=one_in > 1)
     found = known.select("doc_id", *same).join(first, same, "left")
-    if not groups.isEmpty():
-        sets = stored(plain_sets(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words), "join-sets")
-        roots = linked(groups, sets, percent)
-        if roots is not None:
-            found = relabelled(found, ["component_id"], roots)
+    if roots is not None:
+        found = relabelled(found, ["component_id"], roots)
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
