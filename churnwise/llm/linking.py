@@ -63,6 +63,19 @@ def star_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.sortWithinPartitions("center", "part", F.col("doc_id") != F.col("center")).select("center", "doc_id", "shingles").mapInArrow(compare, LINK)
 
 
+def in_cells(groups: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """Members of each group beside each other, in cells (key, i, j) of about ``size`` shingles at most, with their rows of ``sets``.
+
+    Every two members meet in a cell; where i and j differ, it is for members of different parts.
+    """
+    parts = groups.groupBy("key").agg(F.ceil(2 * F.sum("n_shingles") / size).alias("parts"))
+    dealt = groups.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    # Each part meets itself if it is the only one, else every other part and its own.
+    cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    cells = cells.select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "doc_id", "root")
+    return cells.join(sets, "doc_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+
+
 def cell_links(groups: DataFrame, sets: DataFrame, percent: int, likely: Filter | None) -> DataFrame:
     """Links that join what is not joined yet, from all pairs within each group (key, doc_id, n_shingles, root)."""
 
@@ -89,13 +102,7 @@ def cell_links(groups: DataFrame, sets: DataFrame, percent: int, likely: Filter
                         roots[roots == roots[o]] = roots[k]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    parts = groups.groupBy("key").agg(F.ceil(2 * F.sum("n_shingles") / CELL).alias("parts"))
-    dealt = groups.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-    # Each part meets itself if it is the only one, else every other part and its own.
-    cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-    cells = cells.select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "doc_id", "root")
-    rows = cells.join(sets, "doc_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-    return rows.mapInArrow(compare, LINK)
+    return in_cells(groups, sets, CELL).mapInArrow(compare, LINK)
 
 
 def apart(groups: DataFrame) -> DataFrame:
@@ -105,7 +112,8 @@ def apart(groups: DataFrame) -> DataFrame:
 
 
 def linked(
-    groups: DataFrame, sets: DataFrame, percent: int, likely: Filter | None = None, known: DataFrame | None = None, stars_only: bool = False
+    groups: DataFrame, sets: DataFrame, percent: int, likely: Filter | None = None, known: DataFrame | None = None, stars_only: bool = False,
+    narrowed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame | None:
     """Components of the links between documents that share a group: node, root; None without links.
 
@@ -113,7 +121,8 @@ def linked(
     and, if ``likely`` reads them, registers. Every pair that shares a group and is similar ends up in
     one component, as it is either compared or joined through others. With
     ``stars_only``, only comparisons with centers are made: a quick first
-    round, whose components a later one takes as ``known``.
+    round, whose components a later one takes as ``known``. ``narrowed`` may
+    leave out members of groups without a similar one before all pairs are compared.
     """
     popular = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("popular"))
     groups = groups.join(popular, "doc_id").withColumn("root", F.col("doc_id"))
@@ -131,7 +140,8 @@ def linked(
             met = groups.join(centers, "key").where("root <> center_root").select("doc_id", "center").distinct()
             new = star_links(stored(met, "link-pairs"), sets, percent)
         else:
-            new = cell_links(groups.drop("popular"), sets, percent, likely)
+            groups = groups.drop("popular")
+            new = cell_links(narrowed(groups) if narrowed else groups, sets.drop("parities"), percent, likely)
         new = stored(new, "links")
         if not new.isEmpty():
             links = new if links is None else links.unionAll(new)
