@@ -181,8 +181,9 @@ def counted(pairs: DataFrame, frequent: np.ndarray, frequent_counts: np.ndarray)
         del order
         trained = np.concatenate(learn)[text]
 
-        new_context = np.append(True, before[1:] != before[:-1])
-        new_pair = new_context | np.append(True, word[1:] != word[:-1])
+        # A part may have no word pair at all.
+        new_context = np.append(True, before[1:] != before[:-1])[: len(before)]
+        new_pair = new_context | np.append(True, word[1:] != word[:-1])[: len(word)]
         context, pair = (np.cumsum(x, dtype=np.int32) - np.int32(1) for x in (new_context, new_pair))
         pair_count = np.bincount(pair, trained)
         contexts = before[new_context]
