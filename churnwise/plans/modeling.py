@@ -18,6 +18,7 @@ from churnwise.operators import model as M
 from churnwise.plans import jobs
 from churnwise.sources import catalog
 from churnwise.sources import predictions as P
+from churnwise.sources import versions
 
 
 def train_and_store(
@@ -51,10 +52,12 @@ def score_and_export(
 ) -> DataFrame:
     """Loads the stored model, scores ``features`` and replaces the prediction files.
 
-    Returns the files read back by header name.
+    Where ``model_path`` keeps several models, the one in use scores. Earlier
+    files stay readable until the new ones are complete. Returns the files
+    read back by header name.
     """
-    model = M.ChurnModel.load(spark, model_path)
-    P.export_predictions(score(model, features), out_path, rows_per_file)
+    scored = score(M.ChurnModel.load(spark, versions.in_use(spark, model_path)), features)
+    versions.replace(spark, out_path, lambda path: P.export_predictions(scored, path, rows_per_file))
     return P.read_predictions(spark, out_path)
 
 
@@ -122,6 +125,28 @@ def refresh_predictions(
     return P.publish_predictions(spark, predictions, f"{database}.churn_predictions", f"{root}/reporting")
 
 
+def retrain(spark: SparkSession, train: DataFrame, holdout: DataFrame, models: str, settings: M.TreeSettings | None = None) -> DataFrame:
+    """Trains a model and puts it into use only if it classifies the held-out rows better than the stored one.
+
+    ``models`` keeps the models in versions, one of them in use. The new model
+    stays stored either way, for inspection. Returns one row for the stored
+    and one for the new model: model, rows, accuracy (null without held-out
+    rows) and in_use.
+    """
+    stored, new = versions.in_use(spark, models), versions.new_version(models)
+    train_and_store(spark, train, new, settings)
+    judged = holdout
+    for name, path in (("stored", stored), ("new", new)):
+        scored = M.ChurnModel.load(spark, path).transform(judged)
+        judged = scored.withColumn(f"_{name}_right", F.col("pred") == F.col("churn")).drop("pred", "risk", "pruned_leaf")
+    n, *right = judged.agg(F.count(F.lit(1)), F.count_if("_stored_right"), F.count_if("_new_right")).first()
+    better = right[1] > right[0]
+    if better:
+        versions.use(spark, models, new)
+    rows = [(name, n, count / n if n else None, used) for name, count, used in zip(("stored", "new"), right, (not better, better), strict=True)]
+    return spark.createDataFrame(rows, "model string, rows bigint, accuracy double, in_use boolean")
+
+
 def leaf_report(model: M.ChurnModel, rows: DataFrame) -> DataFrame:
     """Per pruned leaf: its class, rows and observed churners."""
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 
-def _quote_path(path: str) -> str:
+def quoted_path(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -23,7 +23,7 @@ def _ddl(schema: T.StructType) -> str:
 def recreate_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Drops the database with its table entries and creates it again."""
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
-    where = f" LOCATION {_quote_path(location)}" if location else ""
+    where = f" LOCATION {quoted_path(location)}" if location else ""
     spark.sql(f"CREATE DATABASE `{database}`{where}")
 
 
@@ -44,9 +44,9 @@ def declare_table(
     parts = f" PARTITIONED BY ({', '.join(partition_keys)})" if partition_keys else ""
     opts = ""
     if options:
-        opts = " OPTIONS (" + ", ".join(f"'{k}' {_quote_path(v)}" for k, v in options.items()) + ")"
+        opts = " OPTIONS (" + ", ".join(f"'{k}' {quoted_path(v)}" for k, v in options.items()) + ")"
     spark.sql(
-        f"CREATE TABLE {name} ({_ddl(schema)}) USING {fmt}{opts}{parts} LOCATION {_quote_path(path)}"
+        f"CREATE TABLE {name} ({_ddl(schema)}) USING {fmt}{opts}{parts} LOCATION {quoted_path(path)}"
     )
     if partition_keys:
         spark.catalog.recoverPartitions(name)
