@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from churnwise.sources import versions
+
 
 def quoted_path(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -36,7 +38,8 @@ def declare_table(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> None:
-    """(Re)declares ``name`` over the data at ``path`` and finds its partitions."""
+    """(Re)declares ``name`` over the data at ``path`` (the version in use) and finds its partitions."""
+    path = versions.in_use(spark, path)
     database = name.split(".")[0] if "." in name else None
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")

@@ -10,10 +10,11 @@ tasks, which keeps the file count per day low, while adaptive execution
 splits a day that is much larger than the advisory partition size (a sale
 day, or the default partition) into several tasks instead of one.
 
-Overwrites are atomic per job: Spark writes into a staging folder and moves
-finished partitions into place when the job commits, so a job stopped
-midway leaves the table as it was and a rerun with the same input gives the
-same table.
+Day partitions are overwritten when the job commits: Spark writes into a
+staging folder and then moves finished partitions into place, so a job stopped
+while it writes leaves the table as it was, and a rerun with the same input
+gives the same table. The users table is replaced as a whole and kept in
+versions, so it stays readable wherever a job stops.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from churnwise import schemas
 from churnwise.schemas import PARTITION_KEYS
+from churnwise.sources import versions
 
 
 def write_partitioned(
@@ -56,17 +58,18 @@ def write_partitioned_activities(activities: DataFrame, path: str) -> None:
 
 
 def write_partitioned_users(users: DataFrame, path: str) -> None:
-    """Replaces the whole users table, partitioned by registration date.
+    """Replaces the whole users table, partitioned by registration date, in a version of its own.
 
     A full overwrite, because a backfill can move a user's registration date
     and a partition-wise overwrite would leave the old row behind.
     """
     cols = [f.name for f in schemas.USERS.fields]
-    write_partitioned(users.select(*cols), path, overwrite="full")
+    versions.replace(users.sparkSession, path, lambda version: write_partitioned(users.select(*cols), version, overwrite="full"))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Scans a partitioned table with its string partition keys."""
+    """Scans a partitioned table, or its version in use, with its string partition keys."""
+    path = versions.in_use(spark, path)
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise import schemas
+from churnwise.sources import versions
 
 NULL_TOKEN = "\\N"
 
@@ -31,7 +32,7 @@ def write_features(
     null_token: str = NULL_TOKEN,
     single_file: bool = False,
 ) -> None:
-    """Replaces the table at ``path`` with ``df`` as headerless text.
+    """Replaces the table at ``path`` with ``df`` as headerless text, in a version of its own.
 
     Files are written in parallel, one per partition. ``single_file=True``
     funnels everything through one task and is meant for small extracts only.
@@ -39,9 +40,10 @@ def write_features(
     out = df.select(*schemas.FEATURE_COLUMNS)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(header=False, nullValue=null_token, lineSep="\n", **TEXT_OPTIONS).csv(path)
+    options = {"header": False, "nullValue": null_token, "lineSep": "\n", **TEXT_OPTIONS}
+    versions.replace(df.sparkSession, path, lambda version: out.write.options(**options).csv(version))
 
 
 def read_features(spark: SparkSession, path: str, null_token: str = NULL_TOKEN) -> DataFrame:
     """Reads a feature table by position with the 26 names and types."""
-    return spark.read.schema(schemas.FEATURES).options(**reading_options(null_token)).csv(path)
+    return spark.read.schema(schemas.FEATURES).options(**reading_options(null_token)).csv(versions.in_use(spark, path))
