@@ -7,6 +7,7 @@ a doc_id, so decisions are joined back on a key of each row.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,17 @@ from churnwise.llm.quality import fit_resampler, sampling
 from churnwise.llm.tables import read_table, stored, with_row_keys
 
 
+def with_places(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a key of each row: its file and place there, so that texts needn't be stored again.
+
+    Rows that don't come straight from Parquet files are stored with a number.
+    """
+    try:
+        return docs.withColumn("_row", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
+    except AnalysisException:
+        return with_row_keys(docs, "places")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that resemble the raw corpus more than its well-labelled part."""
     _, _, kept = sampling(docs, fit_resampler(docs, read_table(spark, folder, "labels")))
@@ -52,7 +64,7 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until sources have their target sizes; ``copy`` counts from 1."""
-    rows = with_row_keys(docs, "mixing-rows")
+    rows = with_places(docs)
     mixed = rows.join(mix_sources(rows, keys=("_row",)).where("copies > 0").select("_row", F.col("copies").alias("_copies")), "_row")
     return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
 
