@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -35,6 +35,8 @@ IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|client_?id)["']?\x20*[:=]\x
 ENDPOINT = re.compile(r"""(?:\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,}|\b(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.:/-]{4,}))""", re.I | re.A)
 #: May be a secret: a long unbroken run of letters, digits and base64 signs.
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}", re.A)
+#: Stands before a value in the query part of a URL.
+PARAMETER = re.compile(r"[?&#][^=&/\s]*=[^&/\s]*$", re.A)
 DIGIT_AND_LETTER = re.compile(r"(?=[^0-9]*[0-9])(?=.*[A-Z])(?=.*[a-z])", re.A)
 BLOCK_END = re.compile(r"\n[\x20\t\r]*\n")
 
@@ -87,7 +89,8 @@ def linked_spans(text: str, reach: int, min_entropy: float) -> list[Span]:
     A scope is a block of lines without an empty one. Within it, each weak
     secret is joined to the nearest key identifier, user or client name, and
     endpoint that start at most ``reach`` characters away. It is reported with
-    them if there is a key identifier, or both a name and an endpoint.
+    them if there is a key identifier, or both a name and an endpoint. Pieces of
+    an endpoint don't count, except values of its query parameters.
     """
     opaque = [
         m for m in OPAQUE.finditer(text)
@@ -105,6 +108,9 @@ def linked_spans(text: str, reach: int, min_entropy: float) -> list[Span]:
     starts = [[s[0] for s in spans] for spans in parts]
     found = set()
     for m in opaque:
+        around = bisect_right(starts[2], m.start()) - 1
+        if around >= 0 and parts[2][around][1] > m.start() and not PARAMETER.search(text, parts[2][around][0], m.start()):
+            continue  # a piece of an address
         weak = (m.start(), m.end(), "linked")
         key, name, endpoint = (nearest(spans, at, weak, ends, reach) for spans, at in zip(parts, starts, strict=True))
         if key or (name and endpoint):
