@@ -133,17 +133,16 @@ def kth_largest(keys: DataFrame, k: int) -> float:
     return low
 
 
-def sampling(docs: DataFrame, model: Resampler, keep: int | None = None, noise: float = 0.02, seed: int = 1) -> tuple[Column, Column, Column]:
+def sampling(docs: DataFrame, model: Resampler, keep: int | None = None, seed: int = 1) -> tuple[Column, Column, Column]:
     """Each document's log weight, its noisy sampling key, and whether the weighted draw keeps it.
 
     The columns apply to ``docs``. ``keep`` documents are drawn; by default as
-    many as have a log weight above the model's level. ``noise`` scales the
-    Gumbel noise, so that small differences of weight leave room for chance
-    and large ones don't. Documents tied at the end of the draw are all kept.
+    many as have a log weight above the model's level. Another ``seed`` gives
+    another draw. Documents tied at the end of the draw are all kept.
     Null and empty texts have weight 0 and are never kept.
     """
     weight = log_weight(model.log_ratio)
-    key = weight + noise * gumbel(seed)
+    key = weight + gumbel(seed)
     there = F.length(F.coalesce("text", F.lit(""))) > 0
     keys = stored(docs.where(there).select(key.alias("key"), weight.alias("weight")), "quality-keys")
     if keep is None:
