@@ -1,25 +1,30 @@
-"""URL rules, compiled into a cascade of Bloom filters.
+"""URL rules, compiled into cascades of Bloom filters.
 
 A cascade answers exactly whether a key of a known universe is on a list,
-without a join and in about a byte or two for each listed key. The first
-filter holds the listed keys; the second those of the universe that the first
-one lets through wrongly; the third the listed keys that the second one lets
-through; and so on, until a filter makes no mistake.
+without a join. The first filter holds the listed keys; the second those of the
+universe that the first one lets through wrongly; the third the listed keys
+that the second one lets through; and so on, until a filter makes no mistake.
+
+Here the listed keys are rules, a host and the start of a path each. The
+universe is every such key that a URL of the corpus could match. So the filters
+grow with the list of rules and hardly with the corpus.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.tables import stored
 
 PROBES = 4
-BITS_PER_KEY = 8
+BITS_PER_KEY = 32  # lets one wrong key in about 5,000 through
 
 
 class UrlRule(NamedTuple):
@@ -41,13 +46,21 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
-    """Position in ``rules`` of the longest rule that fits, or null."""
-    found = F.lit(None).cast("int")
-    for i, rule in sorted(enumerate(rules), key=lambda r: len(r[1].host + r[1].path)):
-        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        found = F.when(fits, F.lit(i)).otherwise(found)
-    return found
+def rule_keys(host: Column, path: Column, rules: list[UrlRule]) -> Column:
+    """All keys under which a rule for this host and path could be listed.
+
+    These are the host and its parent domains, each with the starts of the
+    path; only as many labels and such lengths as some rule has.
+    """
+    most = max((rule.host.count(".") + 1 for rule in rules), default=0)
+    lengths = sorted({len(rule.path) for rule in rules})
+    labels = F.split(host, r"\.")
+    domains = F.transform(
+        F.filter(F.array(*[F.lit(n) for n in range(1, most + 1)]), lambda n: n <= F.size(labels)),
+        lambda n: F.array_join(F.slice(labels, -n, n), "."),
+    )
+    starts = F.filter(F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in lengths]), lambda s: s.isNotNull())
+    return F.flatten(F.transform(domains, lambda domain: F.transform(starts, lambda start: F.concat(domain, start))))
 
 
 def key_hash(key: Column, level: int) -> Column:
@@ -70,9 +83,9 @@ class Filter(NamedTuple):
         return passed
 
 
-def build_filter(keys: DataFrame, level: int, count: int) -> Filter:
+def build_filter(keys: DataFrame, level: int, bits_per_key: int) -> Filter:
     """Set the bits of all keys; Spark merges them into 64-bit words before the driver gets them."""
-    size = max(64, -(-count * BITS_PER_KEY // 64) * 64)
+    size = max(64, -(-keys.count() * bits_per_key // 64) * 64)
     h = key_hash(F.col("key"), level)
     first, step = h.bitwiseAND(F.lit(0x7FFFFFFF)), F.shiftright(h, 32).bitwiseAND(F.lit(0x7FFFFFFF)).bitwiseOR(F.lit(1))
     at = keys.select(F.explode(F.array(*[(first + step * i) % size for i in range(PROBES)])).alias("at"))
@@ -82,87 +95,79 @@ def build_filter(keys: DataFrame, level: int, count: int) -> Filter:
     return Filter(bits, size)
 
 
-def passes(filters: list[Filter], levels: range) -> Column:
-    """Whether a key passes all of some levels."""
-    sent = [filters[i] for i in levels]
-
-    @F.pandas_udf("boolean")
-    def passed(*hashes):  # a pandas Series for each level
-        found = np.ones(len(hashes[0]), bool)
-        for one, values in zip(sent, hashes, strict=True):
-            found &= one.lets_through(values.to_numpy())
-        return hashes[0].__class__(found)
-
-    return passed(*[key_hash(F.col("key"), i) for i in levels])
+def listed_keys(filters: list[Filter], keys: Column, level: int = 0) -> Column:
+    """Those of an array of keys that are on the cascade's list; exact for keys of its universe.
 
-
-def build_cascade(keys: DataFrame) -> list[Filter]:
-    """Filters that tell the listed keys of a universe from all others.
-
-    ``keys`` has each key of the universe once, with a boolean ``listed``.
+    The first filter that stops a key decides: an even one holds listed keys,
+    so the key isn't listed; an odd one holds the others, so it is. ``level``
+    is that of the first filter given.
     """
-    filters: list[Filter] = []
-    wanted, others = keys.where("listed"), keys.where("NOT listed")
-    while True:
-        count = wanted.count()
-        filters.append(build_filter(wanted, len(filters), count))
-        if not count:
-            return filters
-        wrong = others.where(passes(filters, range(len(filters) - 1, len(filters))))
-        wrong = stored(wrong, "cascade-level")
-        if wrong.isEmpty():
-            return filters
-        wanted, others = wrong, wanted
-
-
-def is_listed(filters: list[Filter]) -> Column:
-    """Exact membership of the column ``key``, for keys of the cascade's universe.
 
-    The first filter that stops a key decides: an even one holds listed keys,
-    so the key isn't listed; an odd one holds the others, so it is.
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            hashes = batch.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(filters))
+            found, open_ = np.zeros(len(hashes), bool), np.ones(len(hashes), bool)
+            for i, one in enumerate(filters):
+                open_[open_] = one.lets_through(hashes[open_, i])
+                if i % 2 == 0:
+                    found |= open_
+                else:
+                    found &= ~open_
+            sizes = batch.value_lengths().to_numpy(zero_copy_only=False)
+            ends = np.cumsum([0, *sizes])
+            places = np.arange(len(found)) - np.repeat(ends[:-1], sizes)
+            listed = np.cumsum([0, *found])[ends]
+            yield pa.ListArray.from_arrays(pa.array(listed.astype(np.int32)), pa.array(places[found].astype(np.int32)))
+
+    hashes = F.transform(keys, lambda key: F.array(*[key_hash(key, level + i) for i in range(len(filters))]))
+    return F.transform(F.arrow_udf(judge, "array<int>")(hashes), lambda place: F.get(keys, place))
+
+
+def build_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: int = BITS_PER_KEY) -> list[Filter]:
+    """Filters that tell listed keys from all others of a universe; both have the column ``key``.
+
+    Of the universe, only keys that the first filter lets through are kept.
     """
 
-    @F.pandas_udf("boolean")
-    def listed(*hashes):  # a pandas Series for each level
-        found, open_ = np.zeros(len(hashes[0]), bool), np.ones(len(hashes[0]), bool)
-        for i, (one, values) in enumerate(zip(filters, hashes, strict=True)):
-            open_[open_] = one.lets_through(values.to_numpy()[open_])
-            found = np.where(open_, i % 2 == 0, found)
-        return hashes[0].__class__(found)
+    def let_through(keys: DataFrame) -> DataFrame:
+        return keys.select(F.explode(listed_keys(filters[-1:], F.array("key"), len(filters) - 1)).alias("key"))
 
-    return listed(*[key_hash(F.col("key"), i) for i in range(len(filters))])
+    filters = [build_filter(listed, 0, bits_per_key)]
+    wanted = stored(let_through(universe).distinct().join(listed, "key", "left_anti"), "cascade-level")
+    others = listed
+    while not wanted.isEmpty():
+        filters.append(build_filter(wanted, len(filters), bits_per_key))
+        wanted, others = stored(let_through(others), "cascade-level"), wanted
+    return filters
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], block_keys: int = 20_000_000) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[UrlRule], bits_per_key: int = BITS_PER_KEY) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL.
 
     A rule fits its host and all subdomains, below its path; the longest one
-    wins. The addresses that rules block are compiled into Bloom filter
-    cascades over all addresses of ``pages``, and these give the verdicts:
-    ``block`` for a listed address, ``allow`` for any other, ruled or not.
-
-    Addresses are dealt into blocks of about ``block_keys`` by a hash, and each
-    block has its own cascade of at most some tens of MB, applied in a pass of
-    its own. A null URL, or one without ``://``, has an empty host and path, no
-    rule and the verdict ``allow``. Repeated rows are repeated. Returns
-    page_id, host, path, rule and verdict.
+    wins. Blocking and allowing rules are compiled into a Bloom filter cascade
+    each, and these find the rules that fit. An address without a rule is
+    allowed.
+
+    Tasks get all filters: four bytes for each rule, and as much for each key
+    of the corpus that the first filter lets through wrongly, about one in
+    5,000 with the standard ``bits_per_key``.
+
+    A null URL, or one without ``://``, has an empty host and path, no rule and
+    the verdict ``allow``. Repeated rows are repeated. Returns page_id, host,
+    path, rule and verdict.
     """
-    host, path = url_host(F.col("url")), url_path(F.col("url"))
-    read = pages.select("page_id", host.alias("host"), path.alias("path"))
-    read = read.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("key", F.concat("host", "path"))
-    blocking = [i for i, rule in enumerate(rules) if rule.verdict == "block"]
-    listed = F.coalesce(F.col("_rule").isin(blocking), F.lit(False))
-    keys = stored(read.groupBy("key").agg(F.bool_or(listed).alias("listed")), "url-keys")
-    blocks = max(1, -(-keys.count() // block_keys))
-    block = F.pmod(F.xxhash64("key"), F.lit(blocks))
-    verdict = read.withColumn("_listed", F.lit(False))
-    for b in range(blocks):
-        filters = build_cascade(keys.where(block == b))
-        verdict = verdict.withColumn("_listed", F.when(block == b, is_listed(filters)).otherwise(F.col("_listed")))
-        if b + 1 < blocks:
-            verdict = stored(verdict, "url-verdicts")
-    names = F.array(*[F.lit(rule.host + rule.path) for rule in rules])
-    return verdict.select(
-        "page_id", "host", "path", F.get(names, F.col("_rule")).alias("rule"),
-        F.when(F.col("_listed"), "block").otherwise("allow").alias("verdict"),
+    spark = pages.sparkSession
+    read = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    read = read.withColumn("keys", rule_keys(F.col("host"), F.col("path"), rules))
+    universe = read.select(F.explode("keys").alias("key"))
+    for verdict in ("block", "allow"):
+        own = [(rule.host + rule.path,) for rule in rules if rule.verdict == verdict]
+        filters = build_cascade(spark.createDataFrame(own, "key string").distinct(), universe, bits_per_key)
+        fitting = F.transform(listed_keys(filters, F.col("keys")), lambda key: F.struct(F.length(key).alias("length"), key.alias("key")))
+        read = read.withColumn(verdict, F.array_max(fitting))
+    rule = F.greatest("block", "allow")
+    return read.select(
+        "page_id", "host", "path", rule["key"].alias("rule"),
+        F.when(rule == F.col("block"), "block").otherwise("allow").alias("verdict"),
     )
