@@ -88,7 +88,7 @@ def fit_resampler(docs: DataFrame, labels: DataFrame, labelled: int = 6000) -> R
     good = (F.coalesce("quality", F.lit(0)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     chosen = labels.where(F.col("quality").isNotNull()).select(F.col("doc_id").alias("_id"), good.alias("_good"))
     chosen = F.broadcast(stored(chosen.orderBy(F.xxhash64("_id"), "_id", "_good").limit(labelled), "quality-labels"))
-    sample = stored(docs.join(chosen, F.col("doc_id") == F.col("_id")).select("text", "_good"), "quality-sample")
+    sample = stored(docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id")).select("text", "_good"), "quality-sample")
     raw, target = gram_counts(docs.select("text")), gram_counts(sample.where("_good").select("text"))
     if not target.any():
         return Resampler(np.zeros(BUCKETS), -np.inf)

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,9 +37,30 @@ def stored_small(df: DataFrame, name: str) -> DataFrame:
     return stored(df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism), name)
 
 
-def with_row_keys(df: DataFrame, name: str) -> DataFrame:
-    """Add ``_row``, a number of its own for each row, and store the table so that it stays the same."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it as long as ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_keys(df: DataFrame, key: str) -> DataFrame:
+    """Add the column ``key``, a number of its own for each row that stays the same whenever the rows are read.
+
+    Rows straight from Parquet files are numbered by file and place there,
+    without storing them again; a file may hold 2**36 rows. Others are stored
+    with a number.
+    """
+    file, place = free_name(df, "_file"), free_name(df, "_place")
+    try:
+        placed = df.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(place))
+    except AnalysisException:
+        return stored(df.withColumn(key, F.monotonically_increasing_id()), "row-keys")
+    names = placed.select(file).distinct()
+    files = stored_small(names.select(file, F.row_number().over(Window.orderBy(file)).alias(key)), "row-files")
+    number = F.shiftleft(F.col(key).cast("bigint"), 36) + F.col(place)
+    return placed.join(files, file).select(*[placed[column] for column in df.columns], number.alias(key))
 
 
 def numbered(df: DataFrame, order: list[Column], name: str, number: str) -> DataFrame:
