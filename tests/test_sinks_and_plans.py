@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise import schemas
+from churnwise.functions.time import parse_transaction_time
 from churnwise.operators import features as feat
 from churnwise.operators import ingest
 from churnwise.plans import jobs, runs
@@ -134,6 +135,11 @@ def test_feature_plan_has_no_python_or_cartesian_and_prunes_columns(spark, table
     assert "row_num" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_time_parse_cuts_each_field_once():
+    # Month and day together, date, year and clock.
+    assert str(parse_transaction_time("t")).count("substring_index") <= 5
+
+
 def test_month_scan_prunes_partitions(spark, tables, tmp_path):
     path = str(tmp_path / "acts")
     jobs.ingest_activities(spark, runs.read_activity_lines(spark, tables), path)
