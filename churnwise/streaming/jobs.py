@@ -149,7 +149,7 @@ _DISTINCT_SOURCES = {
 
 
 def _day_partials(lines: DataFrame) -> DataFrame:
-    """Per (user, day): counts, sums, means, second moments and time bounds."""
+    """Per (user, day): counts, sums, second moments and time bounds; means follow from sums and counts."""
     q, v = F.col("quantity"), F.col("value").cast("double")
     return (
         lines.withColumn("day", F.to_date("transaction_time"))
@@ -161,8 +161,6 @@ def _day_partials(lines: DataFrame) -> DataFrame:
             F.sum(v).alias("sum_v"),
             F.count(q).alias("n_q"),
             F.count(v).alias("n_v"),
-            F.avg(q.cast("double")).alias("mean_q"),
-            F.avg(v).alias("mean_v"),
             (F.var_pop(q) * F.count(q)).alias("m2_q"),
             (F.var_pop(v) * F.count(v)).alias("m2_v"),
             F.min("transaction_time").alias("min_t"),
@@ -231,12 +229,12 @@ def features_from_partials(
     values = spark.read.parquet(f"{partials_path}/values")
     anchor = days.select(F.max("max_t")).scalar()
     days = days.withColumn("_cutoff", C.cutoff_date(anchor, period))
-    values = values.withColumn("_cutoff", C.cutoff_date(anchor, period))
     h = F.col("day").isNotNull() & (F.col("day") <= F.col("_cutoff"))
     w = Window.partitionBy("user_id")
 
     def moments(x: str) -> dict[str, F.Column]:
-        n_i, mean_i = F.col(f"n_{x}"), F.col(f"mean_{x}")
+        n_i = F.col(f"n_{x}")
+        mean_i = F.try_divide(F.col(f"sum_{x}").cast("double"), n_i.cast("double"))
         hn = F.when(h, n_i)
         mean = F.sum(F.when(h, n_i * mean_i)).over(w) / F.sum(hn).over(w)
         return {f"dev_{x}": F.when(h & (n_i > 0), F.col(f"m2_{x}") + n_i * (mean_i - mean) * (mean_i - mean))}
@@ -257,15 +255,9 @@ def features_from_partials(
         F.min(F.when(h, F.col("min_t"))).alias("first_history_time"),
         F.max(F.when(h, F.col("max_t"))).alias("last_history_time"),
     )
-    first_h = F.col("first_day") <= F.col("_cutoff")
-    counts = values.groupBy("user_id", "kind", "val").agg(
-        F.min("first_day").alias("first_day"), F.max("_cutoff").alias("_cutoff")
-    )
-    uniques = (
-        counts.groupBy("user_id")
-        .pivot("kind", list(_DISTINCT_SOURCES))
-        .agg(F.count_if(first_h))
-    )
+    # A value counts if it was first seen in the history: only its days there matter.
+    known = values.where(F.col("first_day") <= C.cutoff_date(anchor, period)).select("user_id", "kind", "val").distinct()
+    uniques = known.groupBy("user_id").agg(*[F.count_if(F.col("kind") == name).alias(name) for name in _DISTINCT_SOURCES])
     agg = per_user.join(uniques, "user_id", "left").fillna(0, list(_DISTINCT_SOURCES))
     gap_span = F.datediff(F.to_date("last_history_time"), F.to_date("first_history_time"))
     cols = {
