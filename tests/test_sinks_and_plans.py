@@ -135,6 +135,19 @@ def test_feature_plan_has_no_python_or_cartesian_and_prunes_columns(spark, table
     assert "row_num" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
+def _value_aggregates(df, key: str) -> list[str]:
+    """The plan's aggregations with one group for each distinct value of a user."""
+    found = [line for line in _plan(df).splitlines() if "Aggregate(keys=[" in line and f"{key}#" in line.split("functions=")[0]]
+    assert found
+    return found
+
+
+def test_rows_of_distinct_values_carry_no_other_aggregates(spark, tables):
+    for line in _value_aggregates(runs.churn_features(spark, tables), "gid"):
+        assert "functions=[]" in line
+
+
+
 def test_time_parse_cuts_each_field_once():
     # Month and day together, date, year and clock.
     assert str(parse_transaction_time("t")).count("substring_index") <= 5
