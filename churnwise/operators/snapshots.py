@@ -41,17 +41,11 @@ def merged_deviation(parts: Column) -> Column:
 def _slots(lines: DataFrame, anchor: Column, period: int, last: int) -> DataFrame:
     """Partial aggregates for each customer and slot; slots from ``last`` on count as one."""
     slot = F.when(F.col("transaction_time").isNotNull(), F.least(period_slot(F.col("transaction_time"), anchor, period), F.lit(last)))
-    # One copy of each line carries its measures; the others carry a value that counts once.
-    copies = [F.struct(F.lit("line").alias("kind"), F.lit(None).cast("string").alias("item"))]
-    copies += [F.struct(F.lit(name).alias("kind"), F.col(source).cast("string").alias("item")) for name, source in UNIQUE_SOURCES.items()]
-    copied = lines.where("user_id IS NOT NULL").withColumn("slot", slot).withColumn("copy", F.explode(F.array(*copies)))
-    measures = F.col("copy.kind") == "line"
-    copied = copied.where(measures | (F.col("copy.item").isNotNull() & F.col("slot").isNotNull()))
-    q, v, t = (F.when(measures, F.col(name)) for name in ("quantity", "value", "transaction_time"))
-    once = copied.groupBy("user_id", "copy.kind", "copy.item", F.when(measures, F.col("slot")).alias("own_slot")).agg(
-        F.max("slot").alias("slot"),
+    dated = lines.where("user_id IS NOT NULL").withColumn("slot", slot)
+    q, v, t = F.col("quantity"), F.col("value"), F.col("transaction_time")
+    measures = dated.groupBy("user_id", "slot").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(measures, F.col("transaction_id"))).alias("n_baskets"),
+        F.count("transaction_id").alias("n_baskets"),
         F.sum(q).alias("quantity"),
         F.sum(v).alias("value"),
         moments(q).alias("moments_quantity"),
@@ -59,11 +53,12 @@ def _slots(lines: DataFrame, anchor: Column, period: int, last: int) -> DataFram
         F.min(t).alias("first_time"),
         F.max(t).alias("last_time"),
     )
-    line = F.col("kind") == "line"  # one such row for each customer and slot
-    carried = ("n_lines", "n_baskets", "quantity", "value", "moments_quantity", "moments_value", "first_time", "last_time")
-    return once.groupBy("user_id", "slot").agg(
-        *[F.max(F.when(line, F.col(name))).alias(name) for name in carried], *[F.count_if(F.col("kind") == name).alias(name) for name in UNIQUE_SOURCES]
-    )
+    # The rows that count distinct values are many, so they carry nothing else.
+    copies = [F.struct(F.lit(name).alias("kind"), F.col(source).cast("string").alias("item")) for name, source in UNIQUE_SOURCES.items()]
+    copied = dated.where("slot IS NOT NULL").select("user_id", "slot", F.explode(F.array(*copies)).alias("copy")).select("user_id", "slot", "copy.*")
+    firsts = copied.where("item IS NOT NULL").groupBy("user_id", "kind", "item").agg(F.max("slot").alias("slot"))
+    found = firsts.groupBy("user_id", "slot").agg(*[F.count_if(F.col("kind") == name).alias(name) for name in UNIQUE_SOURCES])
+    return measures.join(found, ["user_id", "slot"], "left").fillna(0, list(UNIQUE_SOURCES))
 
 
 def feature_snapshots(

@@ -12,9 +12,11 @@ from churnwise import schemas
 from churnwise.functions.time import parse_transaction_time
 from churnwise.operators import features as feat
 from churnwise.operators import ingest
+from churnwise.operators.snapshots import feature_snapshots
 from churnwise.plans import jobs, runs
 from churnwise.sources import partitioned as part
 from churnwise.sources import predictions as P
+from churnwise.sources.raw import ChurnTables
 from churnwise.sources.text_tables import read_features, write_features
 from compare import assert_same_rows
 
@@ -145,7 +147,9 @@ def _value_aggregates(df, key: str) -> list[str]:
 def test_rows_of_distinct_values_carry_no_other_aggregates(spark, tables):
     for line in _value_aggregates(runs.churn_features(spark, tables), "gid"):
         assert "functions=[]" in line
-
+    t = ChurnTables(spark, tables)
+    for line in _value_aggregates(feature_snapshots(ingest.with_parsed_time(t.activity_lines()), t.user_profiles(), last=2), "item"):
+        assert "max(slot" in line and "quantity" not in line
 
 
 def test_time_parse_cuts_each_field_once():
