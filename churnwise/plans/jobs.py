@@ -141,17 +141,20 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def split_quarantine(spark: SparkSession, raw_lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Writes usable lines and quarantined lines apart, in one pass.
+    """Writes usable lines and quarantined lines apart.
 
     The output folder has two lanes, ``lane=usable`` and
     ``lane=quarantine``; every input line lands in exactly one. Quarantined
     lines keep their nine raw columns and a ``reason``: 'missing_user_id'
     or 'bad_time'. Returns ``(usable, quarantine)`` read back.
+
+    Each lane has a pass over the lines of its own: lines are written as they
+    are read, while one write of both lanes would first sort them by lane in
+    the memory of each task.
     """
-    tagged = tag_quarantine(raw_lines).withColumn(
-        "lane", F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantine"))
-    )
-    tagged.write.mode("overwrite").partitionBy("lane").parquet(path)
+    tagged = tag_quarantine(raw_lines)
+    for lane, belongs in (("usable", F.col("reason").isNull()), ("quarantine", F.col("reason").isNotNull())):
+        tagged.where(belongs).write.mode("overwrite").parquet(f"{path}/lane={lane}")
     both = spark.read.schema(QUARANTINE_SCHEMA).option("basePath", path).parquet(path)
     raw_cols = [f.name for f in schemas.ACTIVITY_LINES.fields]
     usable = both.where(F.col("lane") == "usable").select(*raw_cols)

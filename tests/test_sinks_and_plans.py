@@ -157,6 +157,19 @@ def test_time_parse_cuts_each_field_once():
     assert str(parse_transaction_time("t")).count("substring_index") <= 5
 
 
+def test_quarantine_writes_lanes_without_sorting_lines(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a partitioned write sorts lines in memory")
+
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.partitionBy", refuse)
+    rows = [(1, 1, "1/1/2024 9:00", "a", 1, 1, 1.0, "S", "c"), (2, 1, "never", "a", 1, 1, 1.0, "S", "c"), (3, 1, "1/1/2024 9:00", None, 1, 1, 1.0, "S", "c")]
+    raw = spark.createDataFrame(rows, schemas.ACTIVITY_LINES)
+    for lines, good, bad in ((raw, [1], {2: "bad_time", 3: "missing_user_id"}), (raw.where("row_num = 1"), [1], {})):
+        usable, quarantined = jobs.split_quarantine(spark, lines, str(tmp_path / "lanes"))
+        assert [r.row_num for r in usable.collect()] == good
+        assert {r.row_num: r.reason for r in quarantined.collect()} == bad
+
+
 def test_month_scan_prunes_partitions(spark, tables, tmp_path):
     path = str(tmp_path / "acts")
     jobs.ingest_activities(spark, runs.read_activity_lines(spark, tables), path)
