@@ -22,7 +22,9 @@ SMALL = TreeSettings(folds=2, max_depth=3)
 
 @pytest.fixture(scope="module")
 def lines(spark, tables):
-    return runs._lines(spark, tables).cache()
+    kept = runs._lines(spark, tables).cache()
+    yield kept
+    kept.unpersist()  # other tests' plans would read it instead of the files
 
 
 @pytest.fixture(scope="module")
