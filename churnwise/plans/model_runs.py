@@ -20,7 +20,7 @@ from churnwise.plans import forecasting, jobs, modeling
 from churnwise.plans.runs import FRACTION, PERIOD, SEED, THRESHOLD, _features, _lines
 from churnwise.session import new_run_folder
 from churnwise.sources.raw import ChurnTables
-from churnwise.sources.text_tables import read_features
+from churnwise.sources.text_tables import read_features, write_features
 
 
 def _training_rows(spark: SparkSession, tables: str, root: str) -> DataFrame:
@@ -34,6 +34,14 @@ def _trained(spark: SparkSession, tables: str, root: str) -> M.TrainingResult:
     return modeling.train_and_store(spark, _training_rows(spark, tables, root), f"{root}/model")
 
 
+def _trained_beside_features(spark: SparkSession, tables: str, root: str) -> tuple[M.TrainingResult, DataFrame]:
+    """The trained model and the feature table of all customers, from one feature aggregation."""
+    _features(spark, tables, period=PERIOD, threshold=THRESHOLD).write.parquet(f"{root}/features")
+    feats = spark.read.parquet(f"{root}/features")
+    write_features(feat.training_sample(feats, FRACTION, SEED), f"{root}/training")
+    return modeling.train_and_store(spark, read_features(spark, f"{root}/training"), f"{root}/model"), feats
+
+
 def _both_tables(spark: SparkSession, tables: str, root: str) -> tuple[DataFrame, DataFrame]:
     """Training and scoring tables from one feature aggregation."""
     t = ChurnTables(spark, tables)
@@ -144,8 +152,8 @@ def feature_importance(spark: SparkSession, tables: str) -> DataFrame:
 def prune_tree(spark: SparkSession, tables: str) -> DataFrame:
     """Every customer's pruned leaf and class."""
     root = new_run_folder(spark, "prune")
-    result = _trained(spark, tables, root)
-    scored = result.model.transform(_features(spark, tables, period=PERIOD, threshold=THRESHOLD))
+    result, feats = _trained_beside_features(spark, tables, root)
+    scored = result.model.transform(feats)
     return scored.select("user_id", F.col("pruned_leaf").alias("leaf"), "pred")
 
 
@@ -167,8 +175,7 @@ def register_feature_tables(spark: SparkSession, tables: str) -> DataFrame:
 def score_users(spark: SparkSession, tables: str) -> DataFrame:
     """The feature table with a predicted class for every row."""
     root = new_run_folder(spark, "score-users")
-    result = _trained(spark, tables, root)
-    feats = _features(spark, tables, period=PERIOD, threshold=THRESHOLD)
+    result, feats = _trained_beside_features(spark, tables, root)
     return result.model.transform(feats).select(*schemas.FEATURE_COLUMNS, "pred")
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from churnwise import schemas
+from churnwise.operators import features
 from churnwise.plans import model_runs as R
 from churnwise.plans import runs
 
@@ -81,3 +82,17 @@ def test_the_full_run_declares_its_tables(spark, tables, train, feats):
     assert spark.table("churn.age_bands").count() == 11
     counts = {r.table_name: r.row_count for r in R.register_feature_tables(spark, tables).collect()}
     assert counts == {"training_features": len(train), "scoring_features": len(feats)}
+
+
+@pytest.mark.parametrize("job", [R.prune_tree, R.score_users])
+def test_training_and_scoring_share_one_feature_pass(spark, tables, feats, monkeypatch, job):
+    passes, build = [], features.churn_features
+
+    def record(*args, **kw):
+        passes.append(args)
+        return build(*args, **kw)
+
+    monkeypatch.setattr(features, "churn_features", record)
+    scored = job(spark, tables).collect()
+    assert len(passes) == 1
+    assert Counter(r.user_id for r in scored) == Counter(r.user_id for r in feats)
