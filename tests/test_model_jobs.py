@@ -84,7 +84,7 @@ def test_the_full_run_declares_its_tables(spark, tables, train, feats):
     assert counts == {"training_features": len(train), "scoring_features": len(feats)}
 
 
-@pytest.mark.parametrize("job", [R.prune_tree, R.score_users])
+@pytest.mark.parametrize("job", [R.prune_tree, R.score_users, R.save_and_load_model])
 def test_training_and_scoring_share_one_feature_pass(spark, tables, feats, monkeypatch, job):
     passes, build = [], features.churn_features
 
