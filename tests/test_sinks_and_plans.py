@@ -144,6 +144,11 @@ def _value_aggregates(df, key: str) -> list[str]:
     return found
 
 
+def test_distinct_numbers_and_texts_are_counted_apart(spark, tables):
+    for line in _value_aggregates(runs.churn_features(spark, tables), "gid"):
+        assert not ("transaction_id" in line and "location" in line)
+
+
 def test_rows_of_distinct_values_carry_no_other_aggregates(spark, tables):
     for line in _value_aggregates(runs.churn_features(spark, tables), "gid"):
         assert "functions=[]" in line
