@@ -42,6 +42,18 @@ def ingest_activities(
     return part.read_activities(spark, path)
 
 
+def store_lines(spark: SparkSession, raw_lines: DataFrame, path: str) -> DataFrame:
+    """Stores raw lines in the activity form, for jobs that pass over them several times.
+
+    Features need the latest time of all lines before they can tell history
+    from outcome, and then several aggregations. Parsing the time text takes
+    longer than any of these, so it is done once. Returns the lines read back.
+    """
+    acts = ingest.normalize_activities(raw_lines)
+    acts.write.mode("overwrite").parquet(path)
+    return spark.read.schema(acts.schema).parquet(path)
+
+
 def load_delivery(spark: SparkSession, raw_lines: DataFrame, delivery: int, path: str) -> DataFrame:
     """Adds one numbered delivery of raw lines to an activity table that keeps deliveries apart.
 

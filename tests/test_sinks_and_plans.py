@@ -149,6 +149,14 @@ def test_distinct_numbers_and_texts_are_counted_apart(spark, tables):
         assert not ("transaction_id" in line and "location" in line)
 
 
+def test_stored_lines_give_the_same_features_without_parsing_again(spark, tables, tmp_path):
+    t = ChurnTables(spark, tables)
+    lines = jobs.store_lines(spark, t.activity_lines(), str(tmp_path / "lines"))
+    found = feat.churn_features(lines, t.user_profiles())
+    assert "regexp" not in _plan(found).lower()
+    assert_same_rows(found.collect(), runs.churn_features(spark, tables).collect())
+
+
 def test_rows_of_distinct_values_carry_no_other_aggregates(spark, tables):
     for line in _value_aggregates(runs.churn_features(spark, tables), "gid"):
         assert "functions=[]" in line
