@@ -157,6 +157,24 @@ def test_stored_lines_give_the_same_features_without_parsing_again(spark, tables
     assert_same_rows(found.collect(), runs.churn_features(spark, tables).collect())
 
 
+def test_lines_are_brought_together_by_customer_once(spark, tables):
+    together = [line for line in _plan(runs.churn_features(spark, tables)).splitlines() if "REPARTITION_BY_COL" in line]
+    assert len(together) == 1 and "user_id" in together[0]
+
+
+@pytest.mark.parametrize("counts", ["exact", "sentinel"])
+def test_busy_customers_get_the_same_features(spark, counts):
+    # Made-up lines: one customer with most of them, nulls, and lines after the cutoff or without a time.
+    rows = [(i, i // 3, f"{1 + i % 3}/{1 + i % 28}/2024 9:00", "busy" if i % 4 else f"u{i % 20}", i % 7 or None, i % 5, i / 4, "S" if i % 3 else None, f"c{i % 6}") for i in range(400)]
+    rows += [(400, None, "never", "busy", 1, None, None, "S", "c"), (401, 1, "1/1/2024 9:00", None, 1, 1, 1.0, "S", "c"), (402, 1, "never", "untimed", 1, 1, 1.0, "S", "c")]
+    lines = ingest.with_parsed_time(spark.createDataFrame(rows, schemas.ACTIVITY_LINES))
+    assert [r.user_id for r in feat.busy_users(lines, 100).collect()] == ["busy"]
+    alone, some, every = [feat.user_aggregates(lines, counts=counts, busy=busy).collect() for busy in (1000, 100, 1)]
+    assert len(alone) == 7
+    assert_same_rows(some, alone)
+    assert_same_rows(every, alone)
+
+
 def test_rows_of_distinct_values_carry_no_other_aggregates(spark, tables):
     for line in _value_aggregates(runs.churn_features(spark, tables), "gid"):
         assert "functions=[]" in line
