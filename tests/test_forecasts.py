@@ -57,6 +57,20 @@ def test_snapshots_equal_the_feature_table_of_their_date(spark, tables, lines, a
     assert today == plain
 
 
+def test_snapshots_gather_lines_once_and_spread_busy_customers(spark, tables, lines):
+    profiles = ChurnTables(spark, tables).user_profiles()
+    alone, some, every = [feature_snapshots(lines, profiles, last=3, first=1, busy=busy) for busy in (10**9, 200, 1)]
+    assert alone._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
+    assert 0 < feat.busy_users(lines, 200).count() < feat.busy_users(lines, 1).count()
+    expected = sorted(map(tuple, alone.collect()), key=str)
+    for other in (some, every):
+        found = sorted(map(tuple, other.collect()), key=str)
+        assert len(found) == len(expected) > 0
+        by_key = [{(r[0], r[-1], *map(str, r[19:23])): r for r in rows} for rows in (found, expected)]
+        assert by_key[0].keys() == by_key[1].keys()
+        assert all(same(x, y) for key, row in by_key[0].items() for x, y in zip(row, by_key[1][key], strict=True))
+
+
 def test_forecast_ignores_what_came_later(spark, tables, lines, anchor, tmp_path):
     profiles = ChurnTables(spark, tables).user_profiles()
     early = lines.where(F.col("transaction_time").isNull() | (F.to_date("transaction_time") <= F.lit(anchor - dt.timedelta(21))))
