stream_churn_features: group distinct values one column at a time

Symptom: Tasks that collect customers' distinct baskets, items, locations and categories spill to disk, both when a batch is logged and when features are rebuilt from the log.
Evidence: With 4.66 million lines and a 1.3 GB heap for 6 tasks, all 544 MB of spill came from these groupings: each task held all four columns together, as labelled text, four entries for a line.
Fix: Each column is grouped on its own and in its own type, and becomes labelled text only when it is logged; the rebuild counts one kind at a time. The log keeps its form, so earlier logs stay readable.
Effect: at 1 GB of input CPU 2170 -> 1750 s, shuffle 8.39 -> 6.80 GB, spill 3.89 -> 0.00 GB, read 9.53 -> 14.63 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 906 -> 1007 MB; at 6 GB of input CPU 11171 -> 10618 s, shuffle 53.69 -> 43.17 GB, spill 34.34 -> 19.43 GB, read 55.92 -> 82.28 GB, longest task 58 -> 45 s, peak JVM execution memory of a task 1042 -> 1141 MB; with hot keys, at 1 GB of input CPU 2119 -> 1789 s, shuffle 8.19 -> 6.74 GB, spill 3.89 -> 0.11 GB, read 9.56 -> 14.92 GB, longest task 24 -> 43 s, peak JVM execution memory of a task 885 -> 940 MB.

@@ -11,6 +11,8 @@ millions of users, the RocksDB provider
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,21 +172,20 @@ def _day_partials(lines: DataFrame) -> DataFrame:
 
 
 def _value_partials(lines: DataFrame) -> DataFrame:
-    """Per (user, kind, value): the first day the value was seen."""
-    pairs = F.array(
-        *[
-            F.struct(F.lit(k).alias("kind"), F.col(src).cast("string").alias("val"))
-            for k, src in _DISTINCT_SOURCES.items()
-        ]
-    )
-    exploded = lines.select(
-        "user_id", F.to_date("transaction_time").alias("day"), F.explode(pairs).alias("p")
-    ).select("user_id", "day", "p.kind", "p.val")
-    return (
-        exploded.where(F.col("val").isNotNull() & F.col("day").isNotNull())
-        .groupBy("user_id", "kind", "val")
+    """Per (user, kind, value): the first day the value was seen.
+
+    Each kind is grouped on its own: a task then holds the values of one
+    column, as they are, instead of those of all four as labelled text.
+    """
+    dated = lines.withColumn("day", F.to_date("transaction_time")).where(F.col("day").isNotNull())
+    firsts = [
+        dated.where(F.col(source).isNotNull())
+        .groupBy("user_id", source)
         .agg(F.min("day").alias("first_day"))
-    )
+        .select("user_id", F.lit(kind).alias("kind"), F.col(source).cast("string").alias("val"), "first_day")
+        for kind, source in _DISTINCT_SOURCES.items()
+    ]
+    return reduce(DataFrame.unionByName, firsts)
 
 
 def stream_feature_partials(
@@ -256,8 +257,12 @@ def features_from_partials(
         F.max(F.when(h, F.col("max_t"))).alias("last_history_time"),
     )
     # A value counts if it was first seen in the history: only its days there matter.
-    known = values.where(F.col("first_day") <= C.cutoff_date(anchor, period)).select("user_id", "kind", "val").distinct()
-    uniques = known.groupBy("user_id").agg(*[F.count_if(F.col("kind") == name).alias(name) for name in _DISTINCT_SOURCES])
+    seen = values.where(F.col("first_day") <= C.cutoff_date(anchor, period))
+    kinds = [
+        seen.where(F.col("kind") == kind).select("user_id", "val").distinct().select("user_id", F.lit(kind).alias("kind"))
+        for kind in _DISTINCT_SOURCES
+    ]
+    uniques = reduce(DataFrame.unionByName, kinds).groupBy("user_id").agg(*[F.count_if(F.col("kind") == name).alias(name) for name in _DISTINCT_SOURCES])
     agg = per_user.join(uniques, "user_id", "left").fillna(0, list(_DISTINCT_SOURCES))
     gap_span = F.datediff(F.to_date("last_history_time"), F.to_date("first_history_time"))
     cols = {

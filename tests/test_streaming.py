@@ -36,6 +36,29 @@ def test_streamed_features_equal_batch_features(spark, tmp_path):
     assert_same_rows(streamed.collect(), batch.collect(), rel=1e-9)
 
 
+def test_first_days_of_values_are_grouped_one_column_at_a_time(spark):
+    # Made-up lines: a repeated one, one without a time and one without any value.
+    rows = [
+        (1, 7, "1/2/2024 9:00", "u1", 5, 1, 1.0, "S1", "c"),
+        (1, 7, "1/2/2024 9:00", "u1", 5, 1, 1.0, "S1", "c"),
+        (2, 8, "1/1/2024 9:00", "u1", None, 1, 1.0, "S1", None),
+        (3, 9, "no time", "u1", 6, 1, 1.0, "S2", "d"),
+        (4, None, "1/3/2024 9:00", "u2", None, 1, 1.0, None, None),
+    ]
+    lines = ingest.with_parsed_time(spark.createDataFrame(rows, schemas.ACTIVITY_LINES))
+    partials = S._value_partials(lines)
+    assert sorted((r.user_id, r.kind, r.val, r.first_day.day) for r in partials.collect()) == [
+        ("u1", "unique_categories", "c", 2),
+        ("u1", "unique_items", "5", 2),
+        ("u1", "unique_locations", "S1", 1),
+        ("u1", "unique_transactions", "7", 2),
+        ("u1", "unique_transactions", "8", 1),
+    ]
+    # No task groups the values of all columns together.
+    plan = partials._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and plan.count("Aggregate") == 4
+
+
 def test_streamed_registrations_take_late_lines(spark, tmp_path):
     log = str(tmp_path / "log")
     _run_twice(spark, tmp_path, lambda stream, ck: S.stream_first_activity(stream, log, ck))
